@@ -1,0 +1,29 @@
+"""Joins whose strategy depends on a checked size, and the leg-ticket join of the fact."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every executor.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def rows_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than ``limit + 1``."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def join_small(big: DataFrame, small: DataFrame, on: Sequence[str], how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join a side that is usually small, such as a file listing, to a large table.
+
+    The small side is broadcast only after its row count is checked against ``max_rows``
+    (the check reads at most ``max_rows + 1`` rows). Beyond that, the join is left to a
+    shuffle join, which adaptive execution splits when one key is skewed, e.g. one
+    delivered file holding a large share of all rows.
+    """
+    side = F.broadcast(small) if rows_at_most(small, max_rows) else small
+    return big.join(side, list(on), how)
