@@ -10,8 +10,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from roteiro.session import configure  # noqa: E402
+configure = __import__("roteiro.session", fromlist=["configure"]).configure
 
 
 def data_root() -> str:
