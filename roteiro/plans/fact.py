@@ -206,9 +206,13 @@ def _title_sql(c: str) -> str:
     return Q.title(c)
 
 
-def _fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = False) -> str:
+def fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = False, tables: dict | None = None) -> str:
+    """DuckDB SQL of the fact; ``tables`` may replace feed table names with subqueries."""
     from roteiro.plans import sqlparts as Q
 
+    src = {t: t for t in ("trecho", "passagem", "viagem", "pagamento")}
+    src.update(tables or {})
+
     ph = S.FOREIGN_PLACEHOLDER
     leg_cols = []
     for c in S.LEG_COLUMNS:
@@ -225,32 +229,32 @@ def _fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = Fals
     trip_cols = ", ".join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c
                           for c in S.TRIP_FACT_COLUMNS)
     return f"""
-WITH legs AS (SELECT {', '.join(leg_cols)}, arquivo AS la, linha AS ll FROM trecho),
+WITH legs AS (SELECT {', '.join(leg_cols)}, arquivo AS la, linha AS ll FROM {src['trecho']}),
 tickets AS (SELECT id_viagem AS t_id, numero_da_proposta AS t_prop, {t_pais} AS t_pais, {t_uf} AS t_uf,
-                   {t_cid} AS t_cid, {', '.join(S.TICKET_FACT_COLUMNS)}, arquivo AS ta, linha AS tl FROM passagem),
+                   {t_cid} AS t_cid, {', '.join(S.TICKET_FACT_COLUMNS)}, arquivo AS ta, linha AS tl FROM {src['passagem']}),
 pairs AS (SELECT * FROM legs l JOIN tickets t ON l.id_viagem = t.t_id AND l.numero_da_proposta = t.t_prop
           AND l.origem_cidade = t.t_cid AND l.origem_uf = t.t_uf AND l.origem_pais = t.t_pais),
 filled AS (SELECT {', '.join(S.LEG_FACT_COLUMNS)}, {fills} FROM pairs
            WINDOW w AS ({part}ORDER BY la, ll, ta, tl ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-trips AS (SELECT id_viagem, numero_da_proposta, {trip_cols} FROM viagem),
+trips AS (SELECT id_viagem, numero_da_proposta, {trip_cols} FROM {src['viagem']}),
 payers AS (SELECT id_viagem, numero_da_proposta, codigo_orgao_superior,
                   {Q.title('nome_orgao_superior')} AS nome_orgao_superior, codigo_orgao_pagador,
                   coalesce({Q.title('nome_orgao_pagador')}, '{S.NO_PAYER_NAME}') AS nome_orgao_pagador,
                   codigo_unidade_gestora_pagadora, nome_unidade_gestora_pagadora
            FROM (SELECT *, row_number() OVER (PARTITION BY id_viagem, numero_da_proposta ORDER BY arquivo, linha) AS rn
-                 FROM pagamento WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}') WHERE rn = 1)
+                 FROM {src['pagamento']} WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}') WHERE rn = 1)
 SELECT {', '.join(S.FACT_COLUMNS)}
 FROM filled JOIN trips USING (id_viagem, numero_da_proposta) JOIN payers USING (id_viagem, numero_da_proposta)
 """
 
 
 # Reference SQL (DuckDB) of the fact and its two variants, over the staged feed tables.
-TRAVEL_FACT_SQL = _fact_sql()
-TRAVEL_FACT_NORMALIZED_KEYS_SQL = _fact_sql(normalize_ticket_keys=True)
-TRAVEL_FACT_FILL_WITHIN_TRIP_SQL = _fact_sql(fill_within_trip=True)
+TRAVEL_FACT_SQL = fact_sql()
+TRAVEL_FACT_NORMALIZED_KEYS_SQL = fact_sql(normalize_ticket_keys=True)
+TRAVEL_FACT_FILL_WITHIN_TRIP_SQL = fact_sql(fill_within_trip=True)
 
 # Reference SQL of the leg-ticket pairs.
-JOIN_LEG_TICKET_SQL = _fact_sql().split("filled AS")[0].rstrip().rstrip(",") + f"""
+JOIN_LEG_TICKET_SQL = fact_sql().split("filled AS")[0].rstrip().rstrip(",") + f"""
 SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS)},
        la AS trecho_arquivo, ll AS trecho_linha, ta AS passagem_arquivo, tl AS passagem_linha FROM pairs
 """
