@@ -19,6 +19,8 @@ the trip and payer joins share one hash partitioning on the trip key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -55,7 +57,8 @@ def ticket_origin_keys(tickets: DataFrame, normalize: bool = False) -> DataFrame
     return filled.withColumns({c: title_case(c) for c in ("pais_origem_ida", "cidade_origem_ida")})
 
 
-def join_legs_tickets(legs: DataFrame, tickets: DataFrame, normalize_ticket_keys: bool = False) -> DataFrame:
+def join_legs_tickets(legs: DataFrame, tickets: DataFrame, normalize_ticket_keys: bool = False,
+                      scope: Sequence[str] = ()) -> DataFrame:
     """Pair every cleaned leg with every ticket of its trip that departs from the leg's origin.
 
     The match is exact on the trip key and on the leg's origin city, state and country
@@ -63,11 +66,13 @@ def join_legs_tickets(legs: DataFrame, tickets: DataFrame, normalize_ticket_keys
     trip and origin give m x n rows. Returns the 13 leg fact columns, the four ticket fact
     columns as raw text, and both rows' file and line.
     """
+    scope = list(scope)
     left = clean_legs(legs).select(
-        *S.LEG_FACT_COLUMNS,
+        *scope, *S.LEG_FACT_COLUMNS,
         F.col("arquivo").alias("trecho_arquivo"), F.col("linha").alias("trecho_linha"))
     t = ticket_origin_keys(tickets, normalize_ticket_keys)
     right = t.select(
+        *[F.col(c).alias(f"_t_{c}") for c in scope],
         F.col("id_viagem").alias("_t_id"), F.col("numero_da_proposta").alias("_t_prop"),
         F.col("cidade_origem_ida").alias("_t_cidade"), F.col("uf_origem_ida").alias("_t_uf"),
         F.col("pais_origem_ida").alias("_t_pais"),
@@ -76,19 +81,22 @@ def join_legs_tickets(legs: DataFrame, tickets: DataFrame, normalize_ticket_keys
     cond = ((left.id_viagem == right._t_id) & (left.numero_da_proposta == right._t_prop)
             & (left.origem_cidade == right._t_cidade) & (left.origem_uf == right._t_uf)
             & (left.origem_pais == right._t_pais))
+    for c in scope:
+        cond = cond & (left[c] == right[f"_t_{c}"])
     pairs = left.join(right, cond, "inner")
-    return pairs.select(*S.LEG_FACT_COLUMNS, *S.TICKET_FACT_COLUMNS, *ORDER_COLUMNS)
+    return pairs.select(*scope, *S.LEG_FACT_COLUMNS, *S.TICKET_FACT_COLUMNS, *ORDER_COLUMNS)
 
 
-def fill_ticket_values(pairs: DataFrame, within_trip: bool = False) -> DataFrame:
+def fill_ticket_values(pairs: DataFrame, within_trip: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """Forward-fill the ticket fare, fee and issue date/time over leg-then-ticket order.
 
-    Across trips by default; within each trip key when ``within_trip``.
+    Across trips by default; within each trip key when ``within_trip``. ``scope`` columns
+    (such as the archive of a delivery) separate independent fact builds.
     """
     return forward_fill(
         pairs, S.TICKET_FACT_COLUMNS, ORDER_COLUMNS,
         buckets=line_buckets("trecho_arquivo", "trecho_linha"),
-        partition_by=S.TRIP_KEY if within_trip else ())
+        partition_by=list(scope) + (S.TRIP_KEY if within_trip else []))
 
 
 def trips_with_defaults(trips: DataFrame) -> DataFrame:
@@ -98,40 +106,47 @@ def trips_with_defaults(trips: DataFrame) -> DataFrame:
                         F.col("linha").alias("viagem_linha")).fillna(S.TRIP_DEFAULTS)
 
 
-def first_ticket_payers(payments: DataFrame) -> DataFrame:
+def first_ticket_payers(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Per trip key, the first payment of type exactly 'PASSAGEM' in file order, whole.
 
     A null proposal number is a key value of its own. Payment type and amount are dropped.
     """
     tickets_paid = payments.where(F.col("tipo_pagamento") == S.TICKET_PAYMENT_TYPE)
-    return first_by(tickets_paid, S.TRIP_KEY, ["arquivo", "linha"],
+    return first_by(tickets_paid, list(scope) + S.TRIP_KEY, ["arquivo", "linha"],
                     columns=S.PAYER_COLUMNS + ["arquivo", "linha"])
 
 
-def fact_payers(payments: DataFrame) -> DataFrame:
+def fact_payers(payments: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The payer attributes of the fact: first ticket payer, names title-cased, default name."""
-    payers = first_ticket_payers(payments)
+    payers = first_ticket_payers(payments, scope)
     named = payers.withColumns({
         "nome_orgao_superior": title_case("nome_orgao_superior"),
         "nome_orgao_pagador": F.coalesce(title_case("nome_orgao_pagador"), F.lit(S.NO_PAYER_NAME)),
     })
-    return named.select(*S.TRIP_KEY, *S.PAYER_COLUMNS)
+    return named.select(*scope, *S.TRIP_KEY, *S.PAYER_COLUMNS)
 
 
 def build_fact(legs: DataFrame, tickets: DataFrame, trips: DataFrame, payments: DataFrame,
                normalize_ticket_keys: bool = False, fill_within_trip: bool = False,
-               keep_order: bool = False) -> DataFrame:
+               keep_order: bool = False, scope: Sequence[str] = ()) -> DataFrame:
     """The 37-column travel fact of four feed DataFrames.
 
     ``keep_order`` adds ``_ordem``, a struct that sorts rows into fact order (leg file
-    order, ticket file order, trip file order).
+    order, ticket file order, trip file order). ``scope`` columns, present in all four
+    feeds, split the input into independent deliveries: every join, the fill and the payer
+    choice stay within one scope value, and the scope columns lead the output.
     """
-    pairs = join_legs_tickets(legs, tickets, normalize_ticket_keys)
-    filled = fill_ticket_values(pairs, within_trip=fill_within_trip)
-    with_trips = filled.join(trips_with_defaults(trips), S.TRIP_KEY, "inner")
-    fact = with_trips.join(fact_payers(payments), S.TRIP_KEY, "inner")
+    scope = list(scope)
+    keys = scope + S.TRIP_KEY
+    pairs = join_legs_tickets(legs, tickets, normalize_ticket_keys, scope)
+    filled = fill_ticket_values(pairs, within_trip=fill_within_trip, scope=scope)
+    trips_part = trips.select(*scope, *S.TRIP_KEY, *S.TRIP_FACT_COLUMNS,
+                              F.col("arquivo").alias("viagem_arquivo"),
+                              F.col("linha").alias("viagem_linha")).fillna(S.TRIP_DEFAULTS)
+    with_trips = filled.join(trips_part, keys, "inner")
+    fact = with_trips.join(fact_payers(payments, scope), keys, "inner")
     extra = [F.struct(*ORDER_COLUMNS, "viagem_arquivo", "viagem_linha").alias("_ordem")] if keep_order else []
-    return fact.select(*S.FACT_COLUMNS, *extra)
+    return fact.select(*scope, *S.FACT_COLUMNS, *extra)
 
 
 def require_feeds(spark: SparkSession, tables_dir: str, names=("trecho", "passagem", "viagem", "pagamento")) -> dict:
