@@ -156,6 +156,21 @@ def cross_agency_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("v").cast(parse.MONEY_TYPE).alias("total"))
 
 
+def approx_distinct_travellers(spark: SparkSession, tables_dir: str, lg_entries: int = 14) -> DataFrame:
+    """Estimated distinct travellers (tax id and name, both known) per parent agency.
+
+    A theta sketch per agency merges across tasks in fixed memory (2^lg_entries hashes);
+    below that many travellers it holds every hash and the count is exact, above it the
+    relative error is about 1/sqrt(2^lg_entries).
+    """
+    trips = read_table(spark, tables_dir, "viagem")
+    traveller = F.when(F.col("cpf_viajante").isNotNull() & F.col("nome").isNotNull(),
+                       F.xxhash64("cpf_viajante", "nome"))
+    est = trips.groupBy("codigo_orgao_superior").agg(
+        F.theta_sketch_estimate(F.theta_sketch_agg(traveller, lg_entries)).alias("viajantes"))
+    return est.select("codigo_orgao_superior", F.col("viajantes").cast("double"))
+
+
 def trip_chains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Chains of each traveller's back-to-back trips (start at most a day after the chain's end)."""
     trips = latest_trips(spark, tables_dir).where(F.col("cpf_viajante").isNotNull() & F.col("nome").isNotNull())
@@ -270,3 +285,10 @@ SELECT id_viagem, numero_da_proposta, cpf_viajante, nome,
 FROM f WINDOW w AS (PARTITION BY cpf_viajante, nome ORDER BY inicio, fim, id_viagem, numero_da_proposta
                     ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
 """
+
+# Exact counts; the sketch matches them below 2^14 travellers per agency.
+APPROX_DISTINCT_TRAVELLERS_SQL = """
+SELECT codigo_orgao_superior,
+       CAST(count(DISTINCT (cpf_viajante, nome)) FILTER (WHERE cpf_viajante IS NOT NULL AND nome IS NOT NULL) AS DOUBLE) AS viajantes
+FROM viagem GROUP BY 1
+"""
