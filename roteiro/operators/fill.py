@@ -4,7 +4,7 @@ A window with no partition sends every row to a single task. Here the order is c
 buckets of contiguous rows (for file order: a file and a range of its line numbers):
 
 1. each bucket is filled on its own with a partitioned window;
-2. each bucket's last non-null value per column is reduced to one summary row;
+2. each bucket's last row (its last non-null value per column) becomes one summary row;
 3. the summary rows, one per bucket, carry values forward across buckets;
 4. the carried value fills what the bucket could not fill itself.
 
@@ -49,9 +49,11 @@ def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str],
     local = keyed.select(*[F.col(c) for c in keyed.columns if c not in columns],
                          *[F.last(c, ignorenulls=True).over(local_w).alias(c) for c in columns])
 
+    # After the local fill, a bucket's last row holds its last non-null value of every column.
+    # Grouping by the window's own partition keys needs no further shuffle, and the input
+    # (with any join feeding it) is computed once for both uses of ``local``.
     position = F.struct(*order)
-    summary = keyed.groupBy(*group).agg(
-        *[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+    summary = local.groupBy(*group).agg(*[F.max_by(c, position).alias(c) for c in columns])
     carry_w = Window.partitionBy(*part_names).orderBy(*bucket_names).rowsBetween(
         Window.unboundedPreceding, -1)
     carried = summary.select(*group, *[F.last(c, ignorenulls=True).over(carry_w).alias(f"_carry_{c}")

@@ -92,11 +92,14 @@ def revised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips delivered in several versions and the columns whose values changed."""
     trips = read_table(spark, tables_dir, "viagem").select(*S.TRIP_COLUMNS).distinct()
     value_cols = S.TRIP_COLUMNS[2:]
+    # A column changed when two versions hold different values (min differs from max) or
+    # some versions hold a value and others a null; min, max and count combine map-side.
     aggs = [F.count(F.lit(1)).alias("versoes")]
     for c in value_cols:
-        aggs += [F.count_distinct(c).alias(f"_d_{c}"), F.count(c).alias(f"_n_{c}")]
+        aggs += [F.min(c).alias(f"_lo_{c}"), F.max(c).alias(f"_hi_{c}"), F.count(c).alias(f"_n_{c}")]
     per_trip = trips.groupBy(*S.TRIP_KEY).agg(*aggs).where(F.col("versoes") >= 2)
-    changed = [F.when((F.col(f"_d_{c}") > 1) | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("versoes"))), F.lit(c))
+    changed = [F.when((F.col(f"_lo_{c}") != F.col(f"_hi_{c}"))
+                      | ((F.col(f"_n_{c}") > 0) & (F.col(f"_n_{c}") < F.col("versoes"))), F.lit(c))
                for c in value_cols]
     return per_trip.select(*S.TRIP_KEY, "versoes", F.array_compact(F.array(*changed)).alias("colunas"))
 
