@@ -35,7 +35,7 @@ def trip_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     base = trips.select(
         *S.TRIP_KEY, "viagem_urgente", "codigo_orgao_superior", "codigo_orgao_solicitante", "situacao",
         start.alias("inicio"), F.when(end >= start, F.datediff(end, start)).alias("duracao"),
-        F.size(F.filter(F.split("destinos", ","), lambda x: F.trim(x) != "")).alias("n_destinos"),
+        F.coalesce(F.size(F.filter(F.split("destinos", ","), lambda x: F.trim(x) != "")), F.lit(0)).alias("n_destinos"),
         F.coalesce(parse.money("valor_diarias").cast("double"), F.lit(0.0)).alias("diarias"),
         F.coalesce(parse.money("valor_passagens").cast("double"), F.lit(0.0)).alias("passagens"))
     base = base.where(F.col("inicio").isNotNull())
