@@ -294,3 +294,101 @@ TITLE_CASE_SQL = f"""
 SELECT valor, {_title_sql('valor')} AS titulo FROM (
   SELECT DISTINCT unnest([{', '.join(S.LEG_TITLE_COLUMNS)}]) AS valor FROM trecho) WHERE valor IS NOT NULL
 """
+
+
+def filled_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Legs with every null field set to the foreign-place placeholder, places title-cased."""
+    return clean_legs(read_table(spark, tables_dir, "trecho"))
+
+
+def trips_with_text_defaults(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips with per-column defaults for missing urgency reasons, titles, roles and tax ids."""
+    trips = read_table(spark, tables_dir, "viagem")
+    return trips.fillna(S.TRIP_DEFAULTS)
+
+
+def ticket_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Payments whose type is exactly 'PASSAGEM' (case-sensitive; nulls fail)."""
+    return read_table(spark, tables_dir, "pagamento").where(F.col("tipo_pagamento") == S.TICKET_PAYMENT_TYPE)
+
+
+def pairs_without_place_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The leg-ticket pairs with the ticket's twelve place columns, its transport mode and the
+    legs' per-diem count dropped, as the fact keeps them."""
+    legs = clean_legs(read_table(spark, tables_dir, "trecho"))
+    tickets = read_table(spark, tables_dir, "passagem").drop("meio_de_transporte")
+    keys = ["cidade_origem_ida", "uf_origem_ida", "pais_origem_ida"]
+    t = tickets.select(*[F.col(c).alias(f"_t_{c}") for c in S.TRIP_KEY + keys], *[c for c in tickets.columns
+                                                                                  if c not in S.TRIP_KEY + ["arquivo", "linha"]],
+                       F.col("arquivo").alias("passagem_arquivo"), F.col("linha").alias("passagem_linha"))
+    cond = [legs[c] == t[f"_t_{c}"] for c in S.TRIP_KEY] + [
+        legs.origem_cidade == t._t_cidade_origem_ida, legs.origem_uf == t._t_uf_origem_ida,
+        legs.origem_pais == t._t_pais_origem_ida]
+    joined = legs.join(t, cond)
+    dropped = [c for c in S.TICKET_COLUMNS[3:15]] + ["numero_diarias"] + [f"_t_{c}" for c in S.TRIP_KEY + keys]
+    return joined.drop(*dropped).withColumnsRenamed({"arquivo": "trecho_arquivo", "linha": "trecho_linha"})
+
+
+def renamed_trip_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The trips of each downloaded archive with portal headers renamed to column names."""
+    from roteiro.sources import archives as A
+
+    members = A.feed_members(read_table(spark, tables_dir, "pacotes"), [S.FEED_FILES["viagem"]])
+    return A.trips_by_header(A.member_records(members))
+
+
+def _filled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    legs = read_table(spark, tables_dir, "trecho")
+    tickets = read_table(spark, tables_dir, "passagem")
+    return fill_ticket_values(join_legs_tickets(legs, tickets))
+
+
+def join_trip_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled leg-ticket pairs joined to every trip row of their trip key, with defaults."""
+    trips = trips_with_defaults(read_table(spark, tables_dir, "viagem"))
+    joined = _filled_pairs(spark, tables_dir).join(trips, S.TRIP_KEY, "inner")
+    return joined.select(*S.LEG_FACT_COLUMNS, *S.TICKET_FACT_COLUMNS, *S.TRIP_FACT_COLUMNS)
+
+
+def join_payer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled leg-ticket pairs joined to their trip's first ticket payer (named, defaulted)."""
+    joined = _filled_pairs(spark, tables_dir).join(fact_payers(read_table(spark, tables_dir, "pagamento")),
+                                                   S.TRIP_KEY, "inner")
+    return joined.select(*S.LEG_FACT_COLUMNS, *S.TICKET_FACT_COLUMNS, *S.PAYER_COLUMNS)
+
+
+def _parts_sql() -> dict:
+    from roteiro.plans import sqlparts as Q
+
+    ph = S.FOREIGN_PLACEHOLDER
+    legs = ", ".join(f"{Q.title(f'coalesce({c}, {chr(39)}{ph}{chr(39)})') if c in S.LEG_TITLE_COLUMNS else f'coalesce({c}, {chr(39)}{ph}{chr(39)})'} AS {c}"
+                     for c in S.LEG_COLUMNS)
+    trips = ", ".join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c
+                      for c in S.TRIP_COLUMNS)
+    base = fact_sql().split("filled AS")[0].rstrip().rstrip(",")
+    fills = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in S.TICKET_FACT_COLUMNS)
+    filled = f"""{base},
+filled AS (SELECT {', '.join(S.LEG_FACT_COLUMNS)}, {fills} FROM pairs
+           WINDOW w AS (ORDER BY la, ll, ta, tl ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
+    payer_sql = fact_sql().split("payers AS")[1].split("SELECT " + ", ".join(S.FACT_COLUMNS))[0].rstrip().rstrip(",")
+    return {
+        "fill_all": f"SELECT {legs}, arquivo, linha FROM trecho",
+        "fill_columns": f"SELECT {trips}, arquivo, linha FROM viagem",
+        "filter_equals": f"SELECT * FROM pagamento WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}'",
+        "join_trip": f"""{filled},
+trips AS (SELECT id_viagem, numero_da_proposta, {', '.join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c for c in S.TRIP_FACT_COLUMNS)} FROM viagem)
+SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.TRIP_FACT_COLUMNS)} FROM filled JOIN trips USING (id_viagem, numero_da_proposta)""",
+        "join_payer": f"""{filled},
+payers AS {payer_sql}
+SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.PAYER_COLUMNS)} FROM filled JOIN payers USING (id_viagem, numero_da_proposta)""",
+    }
+
+
+# Reference SQL (DuckDB) of the fact's building steps run on their own.
+PART_SQL = _parts_sql()
+FILL_ALL_SQL = PART_SQL["fill_all"]
+FILL_COLUMNS_SQL = PART_SQL["fill_columns"]
+FILTER_EQUALS_SQL = PART_SQL["filter_equals"]
+JOIN_TRIP_SQL = PART_SQL["join_trip"]
+JOIN_PAYER_SQL = PART_SQL["join_payer"]
+DROP_COLUMNS_SQL = JOIN_LEG_TICKET_SQL
