@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 MONEY = r"\A-?[0-9]+(,[0-9]{1,2})?\z"
 UNSIGNED_DECIMAL = r"\A[0-9]+(,[0-9]{1,2})?\z"
 DAY_FIRST_DATE = r"\A[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
-TIME_OF_DAY = r"\A([01]?[0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
+TIME_OF_DAY = r"\A([0-9]:[0-5][0-9]|([01][0-9]|2[0-3]):[0-5][0-9](:[0-5][0-9])?)\z"
 STRICT_TIME_OF_DAY = r"\A([01][0-9]|2[0-3]):([0-5][0-9])(:([0-5][0-9]))?\z"
 DIGITS = r"\A[0-9]+\z"
 MONEY_TYPE = "decimal(18,2)"
@@ -45,7 +45,7 @@ def date(c) -> Column:
 
 
 def time_ok(c, strict: bool = False) -> Column:
-    """True for H:mm or HH:mm[:ss] with hours 0-23 (two-digit hours when ``strict``)."""
+    """True for H:mm or HH:mm[:ss] with hours 0-23 (only HH:mm[:ss] when ``strict``)."""
     return _col(c).rlike(STRICT_TIME_OF_DAY if strict else TIME_OF_DAY)
 
 

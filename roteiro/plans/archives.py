@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roteiro import schemas as S
+from roteiro.operators.joins import join_small
 from roteiro.plans.fact import build_fact
 from roteiro.sources import archives as A
 from roteiro.session import shared_dir
@@ -92,7 +93,7 @@ def archive_fact_of(archives: DataFrame) -> DataFrame:
     parsed = parsed.checkpoint()
     checks = member_checks(archives, expanded, parsed)
     good = checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
-    with_header = parsed.join(good, "caminho", "left_semi")
+    with_header = join_small(parsed, good, ["caminho"], how="left_semi")
     records = with_header.where(F.col("linha") > 1).withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
 
     def feed(member: str, columns: list[str]) -> DataFrame:

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.functions.text import NULL_TOKENS
+from roteiro.operators.joins import join_small
 
 # The task functions below travel to executors by value, so executors need only PySpark and
 # pandas, not this package.
@@ -154,7 +155,8 @@ def trips_by_header(records_with_header: DataFrame) -> DataFrame:
         "caminho", F.transform(F.col("campos"), lambda h: F.coalesce(h, F.lit(""))).alias("_h"))
     mapping = F.create_map(*[x for k, v in S.TRIP_HEADER_NAMES.items() for x in (F.lit(k), F.lit(v))])
     data = trips.where((F.col("linha") > 1) & (F.size("campos") >= S.MEMBER_WIDTHS[S.FEED_FILES["viagem"]]))
-    joined = data.join(header, "caminho")
+    # One header row per member: a size-checked broadcast keeps a member's records off one task.
+    joined = join_small(data, header, ["caminho"])
     names = F.array(*[F.coalesce(mapping[F.get(F.col("_h"), i)], F.lit(f"_pos{i}")) for i in S.TRIP_MEMBER_POSITIONS])
     values = F.array(*[F.col("campos")[i] for i in S.TRIP_MEMBER_POSITIONS])
     named = joined.select("caminho", "linha", F.map_from_arrays(names, values).alias("_m"))

@@ -61,7 +61,7 @@ def test_dates(spark):
 
 
 def test_times(spark):
-    cases = {"9:05": "09:05:00", "13:40": "13:40:00", "13:40:59": "13:40:59", "24:00": None, "12:60": None,
+    cases = {"9:05": "09:05:00", "9:05:00": None, "13:40": "13:40:00", "13:40:59": "13:40:59", "24:00": None, "12:60": None,
              "1340": None, "": None}
     df = spark.createDataFrame([(k,) for k in cases], "s string")
     got = {r.s: r.t for r in df.select("s", parse.time_text("s").alias("t")).collect()}
