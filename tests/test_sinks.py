@@ -85,3 +85,25 @@ def test_conform_payments(spark):
     rows = conform_payments(df).collect()
     assert rows[0].id_viagem == 7 and str(rows[0].valor) == "-10.50" and rows[0]._errors == ["codigo_orgao_pagador"]
     assert rows[1]._errors == []
+
+
+def test_staging_deliveries_one_by_one_equals_the_batch_form(spark, scratch):
+    from roteiro.plans.staging import merged_snapshot, stage_deliveries
+
+    cols = ["id_viagem", "numero_da_proposta", "v"]
+    feed = spark.createDataFrame(
+        [("1", None, "a", "p/2023/01/x/f.csv", 2), ("1", None, "a", "p/2023/01/x/f.csv", 2),
+         ("2", "p", "b", "p/2023/01/x/f.csv", 3), ("1", None, "a", "p/2023/02/y/f.csv", 5),
+         ("1", None, "a2", "p/2023/02/y/f.csv", 6), ("2", "p", "b", "p/2023/02/y/f.csv", 2)],
+        "id_viagem string, numero_da_proposta string, v string, arquivo string, linha bigint")
+    listing = spark.createDataFrame(
+        [("p/2023/01/x/f.csv", "2023-02-01 00:00:00"), ("p/2023/02/y/f.csv", "2023-01-15 00:00:00")],
+        "caminho string, modificado_em string").selectExpr("caminho", "cast(modificado_em as timestamp) modificado_em")
+    version = stage_deliveries(spark, f"{scratch}/snap", feed, listing, cols, mode="merge")
+    again = stage_deliveries(spark, f"{scratch}/snap", feed, listing, cols, mode="merge")
+    batch = sorted(tuple(r) for r in merged_snapshot(feed, listing, cols).collect())
+    assert sorted(tuple(r) for r in spark.read.parquet(version).collect()) == batch
+    assert sorted(tuple(r) for r in spark.read.parquet(again).collect()) == batch
+    assert ("1", None, "a", "p/2023/02/y/f.csv", 5) in batch
+    last = stage_deliveries(spark, f"{scratch}/replace", feed, listing, cols, mode="replace")
+    assert {r.arquivo for r in spark.read.parquet(last).collect()} == {"p/2023/01/x/f.csv"}
