@@ -25,8 +25,10 @@ def test_period_scan_pushes_the_period_prefix_to_the_scan(spark, sf001):
 
 
 def test_scans_read_only_needed_columns(spark, sf001):
-    plan = _plan(fact.first_ticket_payer(spark, sf001))
-    assert "valor:" not in plan.split("ReadSchema:")[1].split("\n")[0] if "ReadSchema:" in plan else True
+    plan = fact.first_ticket_payer(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
+    assert "tipo_pagamento" in scan and "nome_orgao_pagador" in scan
+    assert "valor," not in scan and "valor]" not in scan
 
 
 def test_missing_feed_stops_the_run(spark, sf001, scratch):
