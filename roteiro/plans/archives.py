@@ -22,6 +22,28 @@ def archive_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.accepted_members(_archives(spark, tables_dir))
 
 
+def stage_members(archives: DataFrame, out_dir: str) -> dict[str, str]:
+    """Expand archives once and write three tables below ``out_dir``.
+
+    ``membros``: accepted members (path, name, bytes, length) for the feed scans;
+    ``rejeitados``: unreadable archives (null member) and rejected member names, with the
+    reason; ``registros_invalidos``: feed records of the wrong width, with archive, member
+    and position. Returns the table paths.
+    """
+    expanded = A.expand_all(archives).checkpoint()
+    accepted = expanded.where(F.col("motivo").isNull()).drop("motivo")
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("membros", "rejeitados", "registros_invalidos")}
+    accepted.write.mode("errorifexists").parquet(paths["membros"])
+    expanded.where(F.col("motivo").isNotNull()).select("caminho", "membro", "motivo").write.mode(
+        "errorifexists").parquet(paths["rejeitados"])
+    members = archives.sparkSession.read.parquet(paths["membros"]).where(F.col("membro").isin(S.REQUIRED_FILES))
+    records = A.member_records(members).where(F.col("linha") > 1)
+    records.where(~A.width_ok(F.col("membro"), F.size("campos"))).select(
+        "caminho", "membro", "linha", F.size("campos").alias("campos")).write.mode("errorifexists").parquet(
+        paths["registros_invalidos"])
+    return paths
+
+
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every data record of every feed member as its list of fields; wrong widths set aside."""
     records = A.feed_records(_archives(spark, tables_dir))

@@ -63,3 +63,15 @@ def test_trips_named_from_header_positions(spark):
     named = A.trips_by_header(A.member_records(A.feed_members(_archives(spark), ["2023_Viagem.csv"]))).collect()
     assert len(named) == 1
     assert named[0].codigo_orgao_solicitante is None or named[0].codigo_orgao_solicitante == "010"
+
+
+def test_stage_members_writes_members_rejections_and_bad_records(spark, scratch):
+    from roteiro.plans.archives import stage_members
+
+    paths = stage_members(_archives(spark), f"{scratch}/staged")
+    members = {r.membro for r in spark.read.parquet(paths["membros"]).collect()}
+    assert members == {"2023_Trecho.csv", "2023_Viagem.csv"}
+    rejected = spark.read.parquet(paths["rejeitados"]).collect()
+    assert any(r.membro is None and r.caminho == "a/broken.zip" for r in rejected)
+    bad = [(r.membro, r.linha, r.campos) for r in spark.read.parquet(paths["registros_invalidos"]).collect()]
+    assert bad == [("2023_Trecho.csv", 3, 13)]
