@@ -3,9 +3,11 @@
 A trip starts a new chain unless it starts at most one day after the latest end among the
 traveller's earlier trips (ordered by start, end, trip key). That is a running maximum and
 a running count per traveller. Rather than ordering all trips of a traveller in one task,
-rows are bucketed by (traveller, start day): each bucket is scanned on its own, and the
-values carried in from earlier days come from a summary with one row per traveller and
-start day, which the calendar bounds however many trips a traveller has.
+rows are bucketed by (traveller, start day, end day), a contiguous run of the order: each
+bucket is scanned on its own, and the values carried in from earlier buckets come from a
+summary with one row per traveller and (start, end) pair, which the calendar bounds however
+many trips a traveller has. Within a bucket every trip ends the same day, so only a
+bucket's first trip can start a chain.
 """
 
 from __future__ import annotations
@@ -22,13 +24,13 @@ def chain_trips(trips: DataFrame) -> DataFrame:
     cadeia, inicio_cadeia.
     """
     t = trips.withColumn("_tv", F.struct("cpf_viajante", "nome"))
-    bucket = ["_tv", "inicio"]
-    in_day = Window.partitionBy(*bucket).orderBy("fim", "id_viagem", "numero_da_proposta")
-    before = in_day.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_day.rowsBetween(Window.unboundedPreceding, 0)
-    earlier_days = Window.partitionBy("_tv").orderBy("inicio").rowsBetween(Window.unboundedPreceding, -1)
+    bucket = ["_tv", "inicio", "fim"]
+    in_bucket = Window.partitionBy(*bucket).orderBy("id_viagem", "numero_da_proposta")
+    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, 0)
+    earlier_days = Window.partitionBy("_tv").orderBy("inicio", "fim").rowsBetween(Window.unboundedPreceding, -1)
 
-    # Pass 1: the latest end before each trip, from its own day and from earlier days.
+    # Pass 1: the latest end before each trip, from its own bucket and from earlier ones.
     t = t.withColumn("_local_end", F.max("fim").over(before))
     day_end = t.groupBy(*bucket).agg(F.max("fim").alias("_day_end"))
     carried_end = day_end.select(*bucket, F.max("_day_end").over(earlier_days).alias("_carry_end"))
