@@ -143,6 +143,7 @@ def _brute_chains(trips):
 
 
 def test_trip_chains_brute_force(spark):
+    # Traveller ids and names are made up for the test; one traveller takes most trips.
     rnd = random.Random(2)
     base = datetime.date(2023, 1, 1)
     trips = []
