@@ -221,13 +221,16 @@ def _title_sql(c: str) -> str:
     return Q.title(c)
 
 
-def fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = False, tables: dict | None = None) -> str:
-    """DuckDB SQL of the fact; ``tables`` may replace feed table names with subqueries."""
+def fact_ctes(normalize_ticket_keys: bool = False, fill_within_trip: bool = False,
+              tables: dict | None = None) -> dict[str, str]:
+    """The fact's steps as DuckDB common table expressions, by name, in dependency order.
+
+    ``tables`` may replace feed table names with subqueries.
+    """
     from roteiro.plans import sqlparts as Q
 
     src = {t: t for t in ("trecho", "passagem", "viagem", "pagamento")}
     src.update(tables or {})
-
     ph = S.FOREIGN_PLACEHOLDER
     leg_cols = []
     for c in S.LEG_COLUMNS:
@@ -243,24 +246,34 @@ def fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = False
     fills = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in S.TICKET_FACT_COLUMNS)
     trip_cols = ", ".join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c
                           for c in S.TRIP_FACT_COLUMNS)
-    return f"""
-WITH legs AS (SELECT {', '.join(leg_cols)}, arquivo AS la, linha AS ll FROM {src['trecho']}),
-tickets AS (SELECT id_viagem AS t_id, numero_da_proposta AS t_prop, {t_pais} AS t_pais, {t_uf} AS t_uf,
-                   {t_cid} AS t_cid, {', '.join(S.TICKET_FACT_COLUMNS)}, arquivo AS ta, linha AS tl FROM {src['passagem']}),
-pairs AS (SELECT * FROM legs l JOIN tickets t ON l.id_viagem = t.t_id AND l.numero_da_proposta = t.t_prop
-          AND l.origem_cidade = t.t_cid AND l.origem_uf = t.t_uf AND l.origem_pais = t.t_pais),
-filled AS (SELECT {', '.join(S.LEG_FACT_COLUMNS)}, {fills} FROM pairs
-           WINDOW w AS ({part}ORDER BY la, ll, ta, tl ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)),
-trips AS (SELECT id_viagem, numero_da_proposta, {trip_cols} FROM {src['viagem']}),
-payers AS (SELECT id_viagem, numero_da_proposta, codigo_orgao_superior,
+    return {
+        "legs": f"SELECT {', '.join(leg_cols)}, arquivo AS la, linha AS ll FROM {src['trecho']}",
+        "tickets": f"""SELECT id_viagem AS t_id, numero_da_proposta AS t_prop, {t_pais} AS t_pais, {t_uf} AS t_uf,
+                   {t_cid} AS t_cid, {', '.join(S.TICKET_FACT_COLUMNS)}, arquivo AS ta, linha AS tl FROM {src['passagem']}""",
+        "pairs": """SELECT * FROM legs l JOIN tickets t ON l.id_viagem = t.t_id AND l.numero_da_proposta = t.t_prop
+          AND l.origem_cidade = t.t_cid AND l.origem_uf = t.t_uf AND l.origem_pais = t.t_pais""",
+        "filled": f"""SELECT {', '.join(S.LEG_FACT_COLUMNS)}, {fills} FROM pairs
+           WINDOW w AS ({part}ORDER BY la, ll, ta, tl ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)""",
+        "trips": f"SELECT id_viagem, numero_da_proposta, {trip_cols} FROM {src['viagem']}",
+        "payers": f"""SELECT id_viagem, numero_da_proposta, codigo_orgao_superior,
                   {Q.title('nome_orgao_superior')} AS nome_orgao_superior, codigo_orgao_pagador,
                   coalesce({Q.title('nome_orgao_pagador')}, '{S.NO_PAYER_NAME}') AS nome_orgao_pagador,
                   codigo_unidade_gestora_pagadora, nome_unidade_gestora_pagadora
            FROM (SELECT *, row_number() OVER (PARTITION BY id_viagem, numero_da_proposta ORDER BY arquivo, linha) AS rn
-                 FROM {src['pagamento']} WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}') WHERE rn = 1)
-SELECT {', '.join(S.FACT_COLUMNS)}
-FROM filled JOIN trips USING (id_viagem, numero_da_proposta) JOIN payers USING (id_viagem, numero_da_proposta)
-"""
+                 FROM {src['pagamento']} WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}') WHERE rn = 1""",
+    }
+
+
+def with_ctes(ctes: dict[str, str], names: list[str], select: str) -> str:
+    """A query over the named steps (each kept with the steps before it that it reads)."""
+    return "WITH " + ",\n".join(f"{n} AS ({ctes[n]})" for n in names) + "\n" + select
+
+
+def fact_sql(normalize_ticket_keys: bool = False, fill_within_trip: bool = False, tables: dict | None = None) -> str:
+    """DuckDB SQL of the fact; ``tables`` may replace feed table names with subqueries."""
+    ctes = fact_ctes(normalize_ticket_keys, fill_within_trip, tables)
+    return with_ctes(ctes, list(ctes), f"""SELECT {', '.join(S.FACT_COLUMNS)}
+FROM filled JOIN trips USING (id_viagem, numero_da_proposta) JOIN payers USING (id_viagem, numero_da_proposta)""")
 
 
 # Reference SQL (DuckDB) of the fact and its two variants, over the staged feed tables.
@@ -269,10 +282,9 @@ TRAVEL_FACT_NORMALIZED_KEYS_SQL = fact_sql(normalize_ticket_keys=True)
 TRAVEL_FACT_FILL_WITHIN_TRIP_SQL = fact_sql(fill_within_trip=True)
 
 # Reference SQL of the leg-ticket pairs.
-JOIN_LEG_TICKET_SQL = fact_sql().split("filled AS")[0].rstrip().rstrip(",") + f"""
+JOIN_LEG_TICKET_SQL = with_ctes(fact_ctes(), ["legs", "tickets", "pairs"], f"""
 SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS)},
-       la AS trecho_arquivo, ll AS trecho_linha, ta AS passagem_arquivo, tl AS passagem_linha FROM pairs
-"""
+       la AS trecho_arquivo, ll AS trecho_linha, ta AS passagem_arquivo, tl AS passagem_linha FROM pairs""")
 
 # Reference SQL of the first ticket payment per trip.
 FIRST_TICKET_PAYER_SQL = f"""
@@ -358,29 +370,19 @@ def join_payer_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _parts_sql() -> dict:
-    from roteiro.plans import sqlparts as Q
-
-    ph = S.FOREIGN_PLACEHOLDER
-    legs = ", ".join(f"{Q.title(f'coalesce({c}, {chr(39)}{ph}{chr(39)})') if c in S.LEG_TITLE_COLUMNS else f'coalesce({c}, {chr(39)}{ph}{chr(39)})'} AS {c}"
-                     for c in S.LEG_COLUMNS)
+    ctes = fact_ctes()
+    steps = ["legs", "tickets", "pairs", "filled"]
     trips = ", ".join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c
                       for c in S.TRIP_COLUMNS)
-    base = fact_sql().split("filled AS")[0].rstrip().rstrip(",")
-    fills = ", ".join(f"last_value({c} IGNORE NULLS) OVER w AS {c}" for c in S.TICKET_FACT_COLUMNS)
-    filled = f"""{base},
-filled AS (SELECT {', '.join(S.LEG_FACT_COLUMNS)}, {fills} FROM pairs
-           WINDOW w AS (ORDER BY la, ll, ta, tl ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))"""
-    payer_sql = fact_sql().split("payers AS")[1].split("SELECT " + ", ".join(S.FACT_COLUMNS))[0].rstrip().rstrip(",")
+    legs = ctes["legs"].replace("arquivo AS la, linha AS ll", "arquivo, linha")
     return {
-        "fill_all": f"SELECT {legs}, arquivo, linha FROM trecho",
+        "fill_all": legs,
         "fill_columns": f"SELECT {trips}, arquivo, linha FROM viagem",
         "filter_equals": f"SELECT * FROM pagamento WHERE tipo_pagamento = '{S.TICKET_PAYMENT_TYPE}'",
-        "join_trip": f"""{filled},
-trips AS (SELECT id_viagem, numero_da_proposta, {', '.join(f"coalesce({c}, '{S.TRIP_DEFAULTS[c]}') AS {c}" if c in S.TRIP_DEFAULTS else c for c in S.TRIP_FACT_COLUMNS)} FROM viagem)
-SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.TRIP_FACT_COLUMNS)} FROM filled JOIN trips USING (id_viagem, numero_da_proposta)""",
-        "join_payer": f"""{filled},
-payers AS {payer_sql}
-SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.PAYER_COLUMNS)} FROM filled JOIN payers USING (id_viagem, numero_da_proposta)""",
+        "join_trip": with_ctes(ctes, steps + ["trips"], f"""SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.TRIP_FACT_COLUMNS)}
+FROM filled JOIN trips USING (id_viagem, numero_da_proposta)"""),
+        "join_payer": with_ctes(ctes, steps + ["payers"], f"""SELECT {', '.join(S.LEG_FACT_COLUMNS + S.TICKET_FACT_COLUMNS + S.PAYER_COLUMNS)}
+FROM filled JOIN payers USING (id_viagem, numero_da_proposta)"""),
     }
 
 
