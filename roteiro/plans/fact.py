@@ -20,6 +20,7 @@ the trip and payer joins share one hash partitioning on the trip key.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,19 +151,22 @@ def build_fact(legs: DataFrame, tickets: DataFrame, trips: DataFrame, payments:
 
 
 def require_feeds(spark: SparkSession, tables_dir: str, names=("trecho", "passagem", "viagem", "pagamento")) -> dict:
-    """Read the named feeds, stopping with an error that names every absent or empty one."""
+    """Read the named feeds, stopping with an error that names every absent or empty one.
+
+    Emptiness is probed in one job that reads at most one row of each feed.
+    """
     frames, missing = {}, []
     for name in names:
         try:
-            df = read_table(spark, tables_dir, name)
+            frames[name] = read_table(spark, tables_dir, name)
         except AnalysisException:
             missing.append(name)
-            continue
-        if not df.take(1):
-            missing.append(name)
-        frames[name] = df
+    if frames:
+        probes = [df.select(F.lit(name).alias("feed")).limit(1) for name, df in frames.items()]
+        present = {r["feed"] for r in reduce(DataFrame.unionByName, probes).collect()}
+        missing += [name for name in frames if name not in present]
     if missing:
-        raise MissingFeedError(missing)
+        raise MissingFeedError(sorted(missing, key=list(names).index))
     return frames
 
 

@@ -35,3 +35,12 @@ def test_missing_feed_stops_the_run(spark, sf001, scratch):
     with pytest.raises(MissingFeedError) as err:
         fact.require_feeds(spark, scratch)
     assert set(err.value.missing) == {"trecho", "passagem", "viagem", "pagamento"}
+
+
+def test_empty_feed_is_named(spark, sf001, scratch):
+    for name in ("passagem", "viagem", "pagamento"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").limit(3).write.parquet(f"{scratch}/{name}.parquet")
+    spark.read.parquet(f"{sf001}/trecho.parquet").limit(0).write.parquet(f"{scratch}/trecho.parquet")
+    with pytest.raises(MissingFeedError) as err:
+        fact.travel_fact(spark, scratch)
+    assert err.value.missing == ["trecho"]
