@@ -156,3 +156,14 @@ def test_trip_chains_brute_force(spark):
                                       "inicio date, fim date")
     got = {(r.id_viagem, r.numero_da_proposta): (r.cadeia, r.inicio_cadeia) for r in chain_trips(df).collect()}
     assert got == _brute_chains(trips)
+
+
+def test_first_row_does_not_depend_on_partitioning(spark):
+    rnd = random.Random(4)
+    rows = [(str(rnd.randint(0, 30)), rnd.choice(["p", None]), f"f{rnd.randint(0, 3)}", rnd.randint(2, 90),
+             rnd.choice(["x", None, "y"])) for _ in range(2000)]
+    df = spark.createDataFrame(rows, "id string, prop string, arquivo string, linha bigint, val string")
+    # Ties in (arquivo, linha) must be identical rows, as in delivered files.
+    df = df.dropDuplicates(["arquivo", "linha"])
+    results = [sorted(tuple(r) for r in first_by(df.repartition(n), ["id", "prop"]).collect()) for n in (1, 5, 17)]
+    assert results[0] == results[1] == results[2]
