@@ -165,5 +165,6 @@ def test_first_row_does_not_depend_on_partitioning(spark):
     df = spark.createDataFrame(rows, "id string, prop string, arquivo string, linha bigint, val string")
     # Ties in (arquivo, linha) must be identical rows, as in delivered files.
     df = df.dropDuplicates(["arquivo", "linha"])
-    results = [sorted(tuple(r) for r in first_by(df.repartition(n), ["id", "prop"]).collect()) for n in (1, 5, 17)]
+    results = [sorted((tuple(r) for r in first_by(df.repartition(n), ["id", "prop"]).collect()), key=repr)
+               for n in (1, 5, 17)]
     assert results[0] == results[1] == results[2]
