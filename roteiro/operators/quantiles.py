@@ -24,14 +24,25 @@ ACCURACY = 10_000
 MARGIN = 5.0 / ACCURACY
 
 
-def exact_quantile(df: DataFrame, group: Sequence[str], value: str, p: float, out: str) -> DataFrame:
+def exact_quantile(df: DataFrame, group: Sequence[str], value: str, p: float, out: str,
+                   few_values: bool = False) -> DataFrame:
     """Per group, the ceil(p * n)-th smallest non-null ``value`` (p clipped to [1/n, 1]).
 
     Null group values form a group of their own. Returns ``group`` columns and ``out``.
+    ``few_values`` is for values from a small bounded domain (such as day counts): the
+    answer then comes straight from per-value counts, without the sketch pass.
     """
     group = list(group)
     g = F.struct(*group).alias("_g")
     vals = df.where(F.col(value).isNotNull()).select(g, F.col(value).alias("_v"))
+    if few_values:
+        counts = vals.groupBy("_g", "_v").agg(F.count(F.lit(1)).alias("_c"))
+        sizes = counts.groupBy("_g").agg(F.sum("_c").alias("_n"))
+        k = F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1))
+        running = Window.partitionBy("_g").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+        ranked = counts.join(sizes, "_g").withColumn("_cum", F.sum("_c").over(running))
+        picked = ranked.where(F.col("_cum") >= k).groupBy("_g").agg(F.min("_v").alias(out))
+        return picked.select(*[F.col("_g")[c].alias(c) for c in group], out)
     lo_p, hi_p = max(p - MARGIN, 0.0), min(p + MARGIN, 1.0)
     stats = vals.groupBy("_g").agg(
         F.count(F.lit(1)).alias("_n"),

@@ -119,7 +119,8 @@ def ticket_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     stats = leads.groupBy("codigo_orgao_superior").agg(
         F.count(F.lit(1)).alias("viagens"), F.avg("lead").alias("media"),
         F.min("lead").cast("int").alias("minimo"), F.max("lead").cast("int").alias("maximo"))
-    median = exact_quantile(leads, ["codigo_orgao_superior"], "lead", 0.5, "mediana")
+    # Leads are day counts: few distinct values per agency, so per-value counts suffice.
+    median = exact_quantile(leads, ["codigo_orgao_superior"], "lead", 0.5, "mediana", few_values=True)
     joined = stats.join(median, stats.codigo_orgao_superior.eqNullSafe(median.codigo_orgao_superior), "left")
     return joined.select(stats.codigo_orgao_superior, "viagens", "media",
                          F.col("mediana").cast("int").alias("mediana"), "minimo", "maximo")

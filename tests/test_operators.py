@@ -79,8 +79,8 @@ def test_exact_quantile_on_skewed_groups(spark):
     rows = [("hot", rnd.randint(0, 50)) for _ in range(30000)] + [("cold", v) for v in (5, 1, 9, 9)] + \
            [(None, 7), ("one", 3)] + [("ties", 4)] * 500 + [("ties", 3)] * 2
     df = spark.createDataFrame(rows, "g string, v int")
-    for p in (0.5, 0.9, 0.01):
-        got = {r.g: r.q for r in exact_quantile(df, ["g"], "v", p, "q").collect()}
+    for p, few in ((0.5, False), (0.9, False), (0.01, False), (0.5, True), (0.9, True)):
+        got = {r.g: r.q for r in exact_quantile(df, ["g"], "v", p, "q", few_values=few).collect()}
         groups = {}
         for g, v in rows:
             groups.setdefault(g, []).append(v)
