@@ -82,3 +82,12 @@ def test_periodic_run_stops_on_a_missing_feed(spark, scratch):
     summary = {r.etapa: r.linhas for r in run_period(spark, tables, f"{scratch}/ok", 2023, 7).collect()}
     assert summary["fact"] == summary["typed"] and summary["staged_viagem"] > 0
     assert spark.read.parquet(f"{scratch}/ok/published").where(F.col("ano") == 2023).count() == summary["fact"]
+
+
+def test_command_line_job_writes_its_result(spark, scratch):
+    from roteiro.__main__ import main
+
+    tables = os.path.join(data_root(), "sf0.001")
+    main(["job", "top_countries", "--tables", tables, "--out", f"{scratch}/top"])
+    rows = spark.read.parquet(f"{scratch}/top").orderBy("posicao").collect()
+    assert [r.posicao for r in rows] == list(range(1, len(rows) + 1)) and 0 < len(rows) <= 10
