@@ -10,18 +10,19 @@ from __future__ import annotations
 
 import os
 import sys
+import unicodedata
 import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext, cloudpickle
+from pyspark import Broadcast, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from roteiro.llm.words import BLANK_SEPARATED, WordHashes, slices, texts
+from roteiro.llm.words import slices, texts
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -31,7 +32,10 @@ END = 2
 VECTOR = 512
 DIMENSIONS, BITS = 3, 16
 TOKENIZER = "word_bpe_49k.json"
-REMEMBERED = 600_000
+REMEMBERED = 800_000
+#: The characters that stand for bytes in the vocabulary: printable ones for themselves, the rest from 256 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
 
 
 def hilbert_number(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -62,11 +66,16 @@ def hilbert_number(cells: np.ndarray, bits: int) -> np.ndarray:
     return number
 
 
-def curve_numbers(found: list[bytes | None], known: WordHashes) -> np.ndarray:
-    """The Hilbert number of each text; texts of like words get near numbers."""
+def curve_numbers(found: list[bytes | None]) -> np.ndarray:
+    """The Hilbert number of each text; texts made of like words get near numbers.
+
+    A text's vector counts its four-byte strings by hash.
+    """
     counts = np.zeros((len(found), VECTOR))
     for row, text in zip(counts, found):
-        row += np.bincount((known.of(text, BLANK_SEPARATED) % np.uint64(VECTOR)).astype(np.int64), minlength=VECTOR)
+        for at in range(min(4, len(text or b"") - 3)):
+            strings = np.frombuffer(text, "<u4", (len(text) - at) // 4, at)
+            row += np.bincount(strings * np.uint32(0x9E3779B1) >> np.uint32(23), minlength=VECTOR)
     lengths = np.linalg.norm(counts, axis=1, keepdims=True)
     directions = np.random.default_rng(0).standard_normal((VECTOR, DIMENSIONS))
     placed = 0.5 + 0.5 * np.tanh(0.8 * (counts / np.maximum(lengths, 1)) @ directions)
@@ -74,13 +83,12 @@ def curve_numbers(found: list[bytes | None], known: WordHashes) -> np.ndarray:
 
 
 def _curve_number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    known = WordHashes()
     for column in batches:
         parts = [column.slice(at, 256).cast(pa.binary()).to_pylist() for at in range(0, len(column), 256)]
-        yield pa.array(np.concatenate([curve_numbers(part, known) for part in parts] or [np.zeros(0, np.int64)]), pa.int64())
+        yield pa.array(np.concatenate([curve_numbers(part) for part in parts] or [np.zeros(0, np.int64)]), pa.int64())
 
 
-class WordIds(dict):
+class WordIds:
     """Token ids of words as little-endian 32-bit numbers, remembered for a bounded number of words.
 
     The tokenizer drops white space and never joins what it separates, so a text's ids are
@@ -88,20 +96,44 @@ class WordIds(dict):
     """
 
     def __init__(self, definition: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(definition)
-
-    def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        found = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = ids = array("I", found).tobytes()
-        return ids
+        self.definition, self.tokenizer, self.known = definition, None, {}
+
+    def __reduce__(self):
+        return WordIds, (self.definition,)
+
+    def plain(self, word: str) -> list[int] | None:
+        """The ids of a lower-case word of letters, straight from the vocabulary's merges.
+
+        Normalising and splitting, most of the tokenizer's time, would leave such a word as it is.
+        """
+        if word.isalpha() and word == word.lower() and unicodedata.is_normalized("NFC", word):
+            letters = word if word.isascii() else word.encode().decode("latin-1").translate(BYTE_LETTERS)
+            return [token.id for token in self.merges.tokenize(letters)]
+        return None
+
+    def learn(self, words: set[bytes]) -> None:
+        """Tokenise words that are not remembered."""
+        if self.tokenizer is None:
+            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
+            self.tokenizer = Tokenizer.from_str(self.definition)
+            self.merges = self.tokenizer.model
+            self.marks = {mark: self.tokenizer.encode(mark, add_special_tokens=False).ids for mark in ".,"}
+        for word in words:
+            text = word.decode("utf-8", "replace")
+            mark = self.marks.get(text[-1], [])
+            ids = self.plain(text[:-1] if mark else text)
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids if ids is None else ids + mark
+            self.known[word] = array("I", ids).tobytes()
 
     def of(self, text: bytes | None) -> bytes:
         text = text or b""
         # Case never matters to this tokenizer, except in the names of its special tokens.
-        return b"".join(map(self.__getitem__, (text if b"<|" in text else text.lower()).split()))
+        words = (text if b"<|" in text else text.lower()).split()
+        if len(self.known) >= REMEMBERED:
+            self.known.clear()
+        if new := set(words).difference(self.known):
+            self.learn(new)
+        return b"".join(map(self.known.__getitem__, words))
 
 
 def sequences(documents: Iterator[tuple[object, bytes]], length: int) -> Iterator[tuple]:
@@ -135,12 +167,15 @@ def sequences(documents: Iterator[tuple[object, bytes]], length: int) -> Iterato
         yield from cut(1 << (held.bit_length() - 1))
 
 
-def _packed(definition: str, length: int):
-    """Task: the pieces of one range of the curve."""
+def _packed(words: Broadcast, length: int):
+    """Task: the pieces of one range of the curve.
+
+    A broadcast value stays in a Python worker, so words remembered there serve later tasks.
+    """
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, end = WordIds(definition), array("I", [END]).tobytes()
+        known, end = words.value, array("I", [END]).tobytes()
         first = TaskContext.get().partitionId() << 40
         kind = pa.null()
 
@@ -186,7 +221,7 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) ->
     along = numbered.repartitionByRange("number", "doc_id").sortWithinPartitions("number", "doc_id")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return along.select("doc_id", "text").mapInArrow(
-        _packed(definition, length), f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+        _packed(docs.sparkSession.sparkContext.broadcast(WordIds(definition)), length), f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
         "sequence_id bigint, offset bigint")
 
 

@@ -7,6 +7,7 @@ import os
 import zlib
 from collections import defaultdict
 
+import duckdb
 import numpy as np
 import pytest
 from tokenizers import Tokenizer
@@ -54,6 +55,12 @@ def test_odd_rows(spark, tokenizer):
     assert packing.pack(df.limit(0)).count() == 0
 
 
+def test_words_alone_give_the_same_ids(sf001, tokenizer):
+    known = packing.WordIds(tokenizer.to_str())
+    for text in duckdb.sql(f"SELECT text FROM '{sf001}/documents.parquet' WHERE doc_id < 400").fetchall():
+        assert np.frombuffer(known.of(text[0].encode()), "<u4").tolist() == tokenizer.encode(text[0], add_special_tokens=False).ids
+
+
 def test_documents(spark, sf0001, tokenizer):
     docs = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     check_pieces(packing.packed_documents(spark, sf0001).collect(), docs, tokenizer, packing.LENGTH)
@@ -71,6 +78,6 @@ def test_like_texts_are_near():
     rng = np.random.default_rng(1)
     one, two = ([f"{k}{i}" for i in range(50)] for k in "ab")
     texts = [" ".join(rng.choice(v, 300)).encode() for v in [one] * 20 + [two] * 20]
-    order = np.argsort(packing.curve_numbers(texts, packing.WordHashes()))
+    order = np.argsort(packing.curve_numbers(texts))
     switches = sum((a < 20) != (b < 20) for a, b in itertools.pairwise(order))
     assert switches <= 8
