@@ -130,9 +130,10 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model of the languages in column ``lang``, from documents that are not held out.
 
     Document frequencies cover all of those documents. The weights are fitted on at most
-    ``sample`` of them, picked by a hash of text and language.
+    ``sample`` of them, those with the smallest hashes of id and text.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("text", "lang")
+    order = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
+    labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("text", "lang", order.alias("_order"))
     languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
     counted = labelled.select("text").mapInArrow(_frequencies, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
     found = {r.feature: r.n for r in counted.collect()}
@@ -141,9 +142,10 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     frequencies[list(found)] = list(found.values())
     model = LanguageModel(languages, np.log((1 + total) / (1 + frequencies)) + 1)
     if total:
-        short = labelled.where(F.length("text") <= SAMPLE_CHARACTERS // sample)
-        order = F.xxhash64("text", "lang")
-        picked = short.select("text", "lang", order.alias("_order")).orderBy("_order").limit(sample).collect()
+        # Hashes are evenly spread, so this bound leaves about half as many rows again as are needed.
+        bound = min(3 * sample * (1 << 62) // total, (1 << 63) - 1)
+        short = labelled.where((F.length("text") <= SAMPLE_CHARACTERS // sample) & (F.col("_order") <= bound))
+        picked = short.orderBy("_order").limit(sample).collect()
         model.fit([(r.text.encode(), r.lang) for r in picked])
     return model
 
