@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from roteiro.session import shared_dir
 
 
-def connected_components(edges: DataFrame, order_key: Callable[[Column], Column],
-                         max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, order_key: Callable[[Column], Column]) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     ``edges`` has node columns ``a`` and ``b`` (any comparable type, structs included;
@@ -37,7 +36,7 @@ def connected_components(edges: DataFrame, order_key: Callable[[Column], Column]
     nodes = edges.select(F.col("a").alias("node")).unionByName(edges.select(F.col("b").alias("node"))).distinct()
     labels = nodes.select("node", labelled(F.col("node")).alias("label")).checkpoint()
 
-    for _ in range(max_rounds):
+    while True:
         offered = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
             F.min("label").alias("offer"))
         taken = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
@@ -50,8 +49,6 @@ def connected_components(edges: DataFrame, order_key: Callable[[Column], Column]
         labels = jumped
         if changed == 0:
             break
-    else:
-        raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select("node", F.col("label.n").alias("label"), "size")

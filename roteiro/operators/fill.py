@@ -4,11 +4,12 @@ A window with no partition sends every row to a single task. Here the order is c
 buckets of contiguous rows (for file order: a file and a range of its line numbers):
 
 1. each bucket is filled on its own with a partitioned window;
-2. each bucket's last row (its last non-null value per column) becomes one summary row;
-3. the summary rows, one per bucket, carry values forward across buckets;
+2. each bucket's last non-null values become one summary row;
+3. summary rows carry values forward within their file, and one row per file carries them on
+   to the next files;
 4. the carried value fills what the bucket could not fill itself.
 
-Only the summary (one row per bucket, not per input row) is ordered as a whole.
+Only one row per file, not per input row, is ordered as a whole.
 """
 
 from __future__ import annotations
@@ -29,37 +30,38 @@ def line_buckets(path_col: str = "arquivo", line_col: str = "linha",
 
 
 def forward_fill(df: DataFrame, columns: Sequence[str], order: Sequence[str],
-                 buckets: Sequence[Column], partition_by: Sequence[str] = ()) -> DataFrame:
+                 buckets: Sequence[Column] = (), partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace each null in ``columns`` with the nearest earlier non-null value.
 
     ``order`` is the total row order (within each ``partition_by`` group when given; null
-    group values form a group of their own). ``buckets`` must be monotone in ``order``:
-    every bucket holds a contiguous run of rows. Leading nulls stay null. Ties in
-    ``order`` must be rows with equal values in ``columns``.
+    group values form a group of their own). ``buckets`` names the file and its line range,
+    which must be monotone in ``order``; without them each group is filled by one window,
+    which suits groups of few rows. Leading nulls stay null. Ties in ``order`` must be rows
+    with equal values in ``columns``. The input is read twice, so store it when it is costly.
     """
-    columns = list(columns)
-    order = list(order)
-    bucket_names = [f"_fill_b{i}" for i in range(len(buckets))]
-    part = [F.struct(*partition_by).alias("_fill_p")] if partition_by else []
-    part_names = ["_fill_p"] if partition_by else []
-    keyed = df.select("*", *part, *[b.alias(n) for b, n in zip(buckets, bucket_names)])
-    group = part_names + bucket_names
-
-    local_w = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    columns, order = list(columns), list(order)
+    if not buckets:
+        window = Window.partitionBy(*partition_by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        return df.select(*[F.last(c, ignorenulls=True).over(window).alias(c) if c in columns else F.col(c) for c in df.columns])
+
+    file, lines = buckets
+    part = ["_fill_p"] if partition_by else []
+    keyed = df.select("*", *([F.struct(*partition_by).alias("_fill_p")] if part else []), file.alias("_fill_f"), lines.alias("_fill_l"))
+    bucket = [*part, "_fill_f", "_fill_l"]
+    window = Window.partitionBy(*bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = keyed.select(*[F.col(c) for c in keyed.columns if c not in columns],
-                         *[F.last(c, ignorenulls=True).over(local_w).alias(c) for c in columns])
-
-    # After the local fill, a bucket's last row holds its last non-null value of every column.
-    # Grouping by the window's own partition keys needs no further shuffle, and the input
-    # (with any join feeding it) is computed once for both uses of ``local``.
-    position = F.struct(*order)
-    summary = local.groupBy(*group).agg(*[F.max_by(c, position).alias(c) for c in columns])
-    carry_w = Window.partitionBy(*part_names).orderBy(*bucket_names).rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = summary.select(*group, *[F.last(c, ignorenulls=True).over(carry_w).alias(f"_carry_{c}")
-                                       for c in columns])
-
-    joined = local.join(carried, group, "left")
-    filled = joined.select(*[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in columns
-                             else F.col(c) for c in df.columns])
-    return filled
+                         *[F.last(c, ignorenulls=True).over(window).alias(c) for c in columns])
+
+    def last_known(rows: DataFrame, group: list[str], position: Column) -> DataFrame:
+        return rows.groupBy(*group).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), position)).alias(c) for c in columns])
+
+    def carried(rows: DataFrame, group: list[str], position: str, prefix: str) -> DataFrame:
+        before = Window.partitionBy(*group).orderBy(position).rowsBetween(Window.unboundedPreceding, -1)
+        return rows.select(*group, position, *[F.last(c, ignorenulls=True).over(before).alias(prefix + c) for c in columns])
+
+    by_bucket = last_known(keyed, bucket, F.struct(*order))
+    by_file = last_known(by_bucket, [*part, "_fill_f"], F.col("_fill_l"))
+    carry = carried(by_bucket, [*part, "_fill_f"], "_fill_l", "_near_").join(carried(by_file, part, "_fill_f", "_far_"), [*part, "_fill_f"])
+    joined = local.join(carry, bucket, "left")
+    return joined.select(*[F.coalesce(F.col(c), F.col("_near_" + c), F.col("_far_" + c)).alias(c) if c in columns else F.col(c)
+                           for c in df.columns])

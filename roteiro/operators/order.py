@@ -12,7 +12,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roteiro.operators.joins import join_small
 
 FILE_ORDER = ["arquivo", "linha"]
 
@@ -44,7 +43,7 @@ def last_by(df: DataFrame, key: Sequence[str], order: Sequence[str] = FILE_ORDER
 def with_delivery_time(df: DataFrame, listing: DataFrame, path_col: str = "arquivo") -> DataFrame:
     """Attach ``modificado_em``, the modification time of each row's delivered file."""
     times = listing.select(F.col("caminho").alias(path_col), "modificado_em")
-    return join_small(df, times, [path_col], how="left")
+    return df.join(times, path_col, "left")
 
 
 def latest_versions(df: DataFrame, listing: DataFrame, key: Sequence[str] = ("id_viagem", "numero_da_proposta"),

@@ -18,7 +18,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from roteiro.operators.joins import join_small
 
 ACCURACY = 10_000
 MARGIN = 5.0 / ACCURACY
@@ -49,7 +48,7 @@ def exact_quantile(df: DataFrame, group: Sequence[str], value: str, p: float, ou
         F.percentile_approx("_v", [lo_p, hi_p], ACCURACY).alias("_b"))
     stats = stats.select("_g", "_n", F.col("_b")[0].alias("_lo"), F.col("_b")[1].alias("_hi"),
                          F.greatest(F.ceil(F.lit(p) * F.col("_n")), F.lit(1)).alias("_k"))
-    placed = join_small(vals, stats, ["_g"])
+    placed = vals.join(stats, "_g")
     below = placed.groupBy("_g").agg(F.count(F.when(F.col("_v") < F.col("_lo"), 1)).alias("_below"))
     near = placed.where((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
     counts = near.groupBy("_g", "_v", "_k").agg(F.count(F.lit(1)).alias("_c"))

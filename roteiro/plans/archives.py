@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roteiro import schemas as S
-from roteiro.operators.joins import join_small
 from roteiro.plans.fact import build_fact
 from roteiro.sources import archives as A
 from roteiro.session import shared_dir
@@ -75,7 +74,7 @@ def member_checks(archives: DataFrame, expanded: DataFrame | None = None,
     ``expanded`` and ``records`` may pass in an already materialised expansion and parse.
     """
     expanded = expanded if expanded is not None else A.expand_all(archives)
-    readable = expanded.where(F.col("membro").isNotNull()).select("caminho").distinct()
+    readable = expanded.where("membro IS NOT NULL OR motivo IS NULL").select("caminho").distinct()
     wanted = readable.select("caminho", F.explode(F.array(*[F.lit(n) for n in S.REQUIRED_FILES])).alias("membro"))
     if records is None:
         records = A.member_records(expanded.where(F.col("motivo").isNull() & F.col("membro").isin(S.REQUIRED_FILES)))
@@ -115,7 +114,7 @@ def archive_fact_of(archives: DataFrame) -> DataFrame:
     parsed = parsed.checkpoint()
     checks = member_checks(archives, expanded, parsed)
     good = checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
-    with_header = join_small(parsed, good, ["caminho"], how="left_semi")
+    with_header = parsed.join(good, "caminho", "left_semi")
     records = with_header.where(F.col("linha") > 1).withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
 
     def feed(member: str, columns: list[str]) -> DataFrame:

@@ -30,8 +30,12 @@ from roteiro import schemas as S
 from roteiro.functions.text import title_case
 from roteiro.operators.fill import forward_fill, line_buckets
 from roteiro.operators.order import first_by
+from roteiro.session import stored
 from roteiro.sources.tables import read_table
 
+# Spark's conditions for a path without a table: nothing there, or a folder without data files.
+NO_TABLE = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
 ORDER_COLUMNS = ["trecho_arquivo", "trecho_linha", "passagem_arquivo", "passagem_linha"]
 
 
@@ -94,10 +98,11 @@ def fill_ticket_values(pairs: DataFrame, within_trip: bool = False, scope: Seque
     Across trips by default; within each trip key when ``within_trip``. ``scope`` columns
     (such as the archive of a delivery) separate independent fact builds.
     """
-    return forward_fill(
-        pairs, S.TICKET_FACT_COLUMNS, ORDER_COLUMNS,
-        buckets=line_buckets("trecho_arquivo", "trecho_linha"),
-        partition_by=list(scope) + (S.TRIP_KEY if within_trip else []))
+    if within_trip:  # a trip has few rows, and the joins that follow need the same partitioning
+        return forward_fill(pairs, S.TICKET_FACT_COLUMNS, ORDER_COLUMNS, partition_by=[*scope, *S.TRIP_KEY])
+    # The fill reads the pairs twice; storing them runs the leg-ticket join once.
+    return forward_fill(stored(pairs, "leg-ticket-pairs"), S.TICKET_FACT_COLUMNS, ORDER_COLUMNS,
+                        buckets=line_buckets("trecho_arquivo", "trecho_linha"), partition_by=list(scope))
 
 
 def trips_with_defaults(trips: DataFrame) -> DataFrame:
@@ -159,7 +164,9 @@ def require_feeds(spark: SparkSession, tables_dir: str, names=("trecho", "passag
     for name in names:
         try:
             frames[name] = read_table(spark, tables_dir, name)
-        except AnalysisException:
+        except AnalysisException as err:
+            if err.getCondition() not in NO_TABLE:
+                raise
             missing.append(name)
     if frames:
         probes = [df.select(F.lit(name).alias("feed")).limit(1) for name, df in frames.items()]

@@ -11,7 +11,7 @@ import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Bucketizer, FeatureHasher, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from roteiro import schemas as S
 from roteiro.functions import parse
 from roteiro.functions.text import city_key, state_key
-from roteiro.plans.trips import latest_trips
+from roteiro.plans.trips import latest_trips, trip_key
 from roteiro.session import shared_dir
 from roteiro.sources.tables import read_table
 
@@ -91,18 +91,31 @@ def urgent_trip_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select(*S.TRIP_KEY, vector_to_array("probability")[1].alias("probabilidade"))
 
 
+FARE_CATEGORIES = ["rota", "origem_cidade", "destino_cidade", "origem_uf", "destino_uf", "meio", "codigo_orgao_superior"]
+
+
+def with_usual_fares(rows: DataFrame, train: DataFrame, weight: float = 20.0) -> DataFrame:
+    """Adds, for each category column, the mean log fare of its value among training tickets.
+
+    Every value has a number of its own, however many there are. Means of rare values are
+    drawn towards the overall mean as if ``weight`` more tickets had it.
+    """
+    overall = train.agg(F.avg("log_valor")).first()[0] or 0.0
+    for c in FARE_CATEGORIES:
+        usual = train.groupBy(c).agg(((F.sum("log_valor") + weight * overall) / (F.count(F.lit(1)) + weight)).alias(f"{c}_v"))
+        rows = rows.join(usual, c, "left").fillna(overall, f"{c}_v")
+    return rows
+
+
 def fare_pipeline() -> Pipeline:
-    route = FeatureHasher(inputCols=["origem_cidade", "destino_cidade", "origem_uf", "destino_uf", "rota",
-                                     "meio", "codigo_orgao_superior"],
-                          outputCol="_route", numFeatures=1 << 10)
     lead = Bucketizer(splits=LEAD_SPLITS, inputCol="antecedencia", outputCol="_lead_b", handleInvalid="keep")
     onehot = OneHotEncoder(inputCols=["_lead_b", "mes", "dia_semana"], outputCols=["_lead_v", "_mes_v", "_dow_v"],
                            handleInvalid="keep")
-    assemble = VectorAssembler(inputCols=["_route", "_lead_v", "_mes_v", "_dow_v", "duracao_d", "ida_volta"],
+    assemble = VectorAssembler(inputCols=[*[f"{c}_v" for c in FARE_CATEGORIES], "_lead_v", "_mes_v", "_dow_v", "duracao_d", "ida_volta"],
                                outputCol="features", handleInvalid="keep")
     model = RandomForestRegressor(featuresCol="features", labelCol="log_valor", numTrees=30, maxDepth=8,
                                   subsamplingRate=0.8, featureSubsetStrategy="onethird", seed=17)
-    return Pipeline(stages=[route, lead, onehot, assemble, model])
+    return Pipeline(stages=[lead, onehot, assemble, model])
 
 
 def fare_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,16 +128,16 @@ def fare_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     tickets = read_table(spark, tables_dir, "passagem").select(*S.TICKET_COLUMNS).distinct()
     fare = parse.money("valor_da_passagem")
     priced = tickets.where(fare > 0).select(
-        *S.TRIP_KEY, fare.alias("valor"),
+        *S.TRIP_KEY, trip_key().alias("_k"), fare.alias("valor"),
         city_key("cidade_origem_ida").alias("origem_cidade"), city_key("cidade_destino_ida").alias("destino_cidade"),
         state_key("uf_origem_ida").alias("origem_uf"), state_key("uf_destino_ida").alias("destino_uf"),
         F.coalesce(F.upper(F.trim("meio_de_transporte")), F.lit("?")).alias("meio"),
         F.col("cidade_origem_volta").isNotNull().cast("double").alias("ida_volta"),
         parse.date("data_emissao_compra").alias("emissao"))
     trips = latest_trips(spark, tables_dir).select(
-        *S.TRIP_KEY, "codigo_orgao_superior", parse.date("periodo_data_inicio").alias("inicio"),
+        trip_key().alias("_k"), "codigo_orgao_superior", parse.date("periodo_data_inicio").alias("inicio"),
         parse.date("periodo_data_fim").alias("fim"))
-    rows = priced.join(trips.where(F.col("inicio").isNotNull()), S.TRIP_KEY)
+    rows = priced.join(trips.where(F.col("inicio").isNotNull()), "_k").drop("_k")
     rows = rows.select(
         "*", F.concat_ws(" > ", F.coalesce("origem_cidade", F.lit("?")), F.coalesce("destino_cidade", F.lit("?"))).alias("rota"),
         F.log1p(F.col("valor").cast("double")).alias("log_valor"),
@@ -135,6 +148,7 @@ def fare_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "origem_uf": "?", "destino_uf": "?"})
     shared_dir(spark)
     rows = rows.checkpoint()
+    rows = with_usual_fares(rows, rows.where(F.col("inicio") < F.lit(SPLIT_DAY))).checkpoint()
     train = rows.where(F.col("inicio") < F.lit(SPLIT_DAY))
     score = rows.where(F.col("inicio") >= F.lit(SPLIT_DAY))
     model = fare_pipeline().fit(train)

@@ -81,7 +81,7 @@ def _place(city: str, state: str, country: str) -> F.Column:
 def itinerary_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Legs whose destination differs from where the trip's next leg starts."""
     legs = read_table(spark, tables_dir, "trecho").where(parse.digits_ok("sequencia_trecho"))
-    legs = legs.withColumn("seq", F.col("sequencia_trecho").try_cast("int"))
+    legs = legs.withColumn("seq", F.col("sequencia_trecho").try_cast("int")).where(F.col("seq").isNotNull())
     listing = read_table(spark, tables_dir, "arquivos")
     latest = latest_versions(legs, listing, S.TRIP_KEY + ["seq"],
                              ["origem_cidade", "origem_uf", "origem_pais", "destino_cidade", "destino_uf", "destino_pais"])

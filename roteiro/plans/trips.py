@@ -99,7 +99,7 @@ def destinations_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     has_slash = F.col("piece").contains("/")
     return exploded.select(
         *S.TRIP_KEY, (F.col("pos") + 1).cast("int").alias("posicao"),
-        F.when(has_slash, F.trim(F.regexp_extract("piece", r"^(.*)/[^/]*$", 1))).otherwise(F.col("piece")).alias("lugar"),
+        F.when(has_slash, F.trim(F.regexp_extract("piece", r"(?s)^(.*)/[^/]*$", 1))).otherwise(F.col("piece")).alias("lugar"),
         F.when(has_slash, F.trim(F.substring_index("piece", "/", -1))).alias("regiao"))
 
 
@@ -230,7 +230,7 @@ WITH p AS (SELECT id_viagem, numero_da_proposta,
            FROM {_LATEST} WHERE destinos IS NOT NULL),
 e AS (SELECT id_viagem, numero_da_proposta, unnest(range(1, len(parts) + 1)) AS i, parts FROM p)
 SELECT id_viagem, numero_da_proposta, CAST(i AS INTEGER) AS posicao,
-       CASE WHEN contains(parts[i], '/') THEN trim(regexp_extract(parts[i], '^(.*)/[^/]*$', 1)) ELSE parts[i] END AS lugar,
+       CASE WHEN contains(parts[i], '/') THEN trim(regexp_extract(parts[i], '(?s)^(.*)/[^/]*$', 1)) ELSE parts[i] END AS lugar,
        CASE WHEN contains(parts[i], '/') THEN trim(regexp_extract(parts[i], '/([^/]*)$', 1)) END AS regiao
 FROM e
 """

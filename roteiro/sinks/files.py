@@ -28,6 +28,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders directly below ``path``, by name; none when it does not exist."""
+    fs, p, _ = _fs(spark, path)
+    return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system of ``path``."""
     fs, p, _ = _fs(spark, path)

@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.functions.text import NULL_TOKENS
-from roteiro.operators.joins import join_small
 
 # The task functions below travel to executors by value, so executors need only PySpark and
 # pandas, not this package.
@@ -46,22 +45,33 @@ def unsafe_member_name(name: str) -> bool:
     return name.startswith(("/", "\\")) or (len(name) > 1 and name[1] == ":") or ".." in parts
 
 
+def _members(path: str, content: bytes) -> Iterator[tuple]:
+    """The members of one archive, each unpacked only when it is asked for."""
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        broken = archive.testzip()
+    except Exception as err:  # an unreadable archive gives a rejection record, not rows
+        yield path, None, None, None, f"{type(err).__name__}: {err}"
+        return
+    if broken:
+        yield path, None, None, None, f"BadZipFile: bad checksum of {broken}"
+        return
+    members = [info for info in archive.infolist() if not info.is_dir()]
+    if not members:
+        yield path, None, None, None, None
+    for info in members:
+        if unsafe_member_name(info.filename):
+            yield path, info.filename, None, None, "member name leaves the target folder"
+        else:
+            data = archive.read(info)
+            yield path, info.filename, data, len(data), None
+
+
 def _expand(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = []
         for path, content in zip(batch["caminho"], batch["conteudo"]):
-            try:
-                archive = zipfile.ZipFile(io.BytesIO(content))
-                members = [(info, archive.read(info)) for info in archive.infolist() if not info.is_dir()]
-            except Exception as err:  # an unreadable archive gives a rejection record, not rows
-                out.append((path, None, None, None, f"{type(err).__name__}: {err}"))
-                continue
-            for info, data in members:
-                if unsafe_member_name(info.filename):
-                    out.append((path, info.filename, None, None, "member name leaves the target folder"))
-                else:
-                    out.append((path, info.filename, data, len(data), None))
-        yield pd.DataFrame(out, columns=["caminho", "membro", "conteudo", "tamanho", "motivo"])
+            for member in _members(path, content):
+                yield pd.DataFrame([member], columns=["caminho", "membro", "conteudo", "tamanho", "motivo"])
 
 
 def expand_all(archives: DataFrame) -> DataFrame:
@@ -70,14 +80,15 @@ def expand_all(archives: DataFrame) -> DataFrame:
     An archive that cannot be opened, or whose members fail their checksum, gives one
     record with a null member and the reason, and no members. A member whose name is
     absolute or has a '..' segment gives a record with the reason and no content.
-    Directory entries are left out.
+    Directory entries are left out; an archive without files gives one record that has
+    neither a member nor a reason.
     """
     return archives.select("caminho", "conteudo").mapInPandas(_expand, MEMBER_SCHEMA)
 
 
 def accepted_members(archives: DataFrame) -> DataFrame:
     """The accepted members: archive path, member name, bytes and their length."""
-    return expand_all(archives).where(F.col("motivo").isNull()).drop("motivo")
+    return expand_all(archives).where("membro IS NOT NULL AND motivo IS NULL").drop("motivo")
 
 
 def rejections(archives: DataFrame) -> DataFrame:
@@ -107,7 +118,7 @@ def _parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             reader = csv.reader(io.StringIO(decode_cp1252(content), newline=""), delimiter=";", quotechar='"',
                                 doublequote=True, strict=False)
             rows = []
-            for position, record in enumerate(reader, start=1):
+            for position, record in enumerate(filter(None, reader), start=1):  # blank lines are no records
                 rows.append((path, member, position, [_field(v) for v in record]))
                 if len(rows) >= BATCH_ROWS:
                     yield pd.DataFrame(rows, columns=["caminho", "membro", "linha", "campos"])
@@ -155,8 +166,7 @@ def trips_by_header(records_with_header: DataFrame) -> DataFrame:
         "caminho", F.transform(F.col("campos"), lambda h: F.coalesce(h, F.lit(""))).alias("_h"))
     mapping = F.create_map(*[x for k, v in S.TRIP_HEADER_NAMES.items() for x in (F.lit(k), F.lit(v))])
     data = trips.where((F.col("linha") > 1) & (F.size("campos") >= S.MEMBER_WIDTHS[S.FEED_FILES["viagem"]]))
-    # One header row per member: a size-checked broadcast keeps a member's records off one task.
-    joined = join_small(data, header, ["caminho"])
+    joined = data.join(header, "caminho")
     names = F.array(*[F.coalesce(mapping[F.get(F.col("_h"), i)], F.lit(f"_pos{i}")) for i in S.TRIP_MEMBER_POSITIONS])
     values = F.array(*[F.col("campos")[i] for i in S.TRIP_MEMBER_POSITIONS])
     named = joined.select("caminho", "linha", F.map_from_arrays(names, values).alias("_m"))

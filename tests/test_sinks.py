@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from roteiro import schemas as S
 from roteiro.plans.payments import conform_payments
 from roteiro.sinks.files import commit_version, publish_period, read_csv, read_current, write_csv
-from roteiro.sinks.typed import conform_fact, load_period, upsert_by_trip
+from roteiro.sinks.typed import conform_fact, load_period, read_periods, upsert_by_trip
 
 ODD_TEXTS = ["plain", "with, comma", 'with "quotes"', "line\nbreak", "  blanks  ", "ação – “curly” é", "", None]
 
@@ -44,12 +44,16 @@ def test_publish_replaces_only_its_period(spark, scratch):
 def test_versions_and_period_loads(spark, scratch):
     table = f"{scratch}/typed"
     assert read_current(spark, table) is None
-    first = spark.createDataFrame([("a", 2023, 1), ("b", 2023, 2)], "k string, ano int, mes int")
-    commit_version(first, table, partition_by=["ano", "mes"])
-    new = spark.createDataFrame([("c", 2023, 2)], "k string, ano int, mes int")
-    load_period(new, table, 2023, 2)
-    load_period(new, table, 2023, 2)
-    assert sorted(r.k for r in read_current(spark, table).collect()) == ["a", "c"]
+    assert read_periods(spark, table) is None
+    rows = {(k, m): spark.createDataFrame([(k, 2023, m)], "k string, ano int, mes int") for k, m in (("a", 1), ("b", 2), ("c", 2))}
+    january = load_period(rows["a", 1], table, 2023, 1)
+    load_period(rows["b", 2], table, 2023, 2)
+    files = read_periods(spark, table).where("mes = 1").inputFiles()
+    load_period(rows["c", 2], table, 2023, 2)
+    load_period(rows["c", 2], table, 2023, 2)
+    assert sorted(r.k for r in read_periods(spark, table).collect()) == ["a", "c"]
+    kept = [f for f in read_periods(spark, table).inputFiles() if january in f]
+    assert kept and set(kept) <= set(files)
 
 
 def test_upsert_replaces_whole_trips_and_is_idempotent(spark):
