@@ -17,8 +17,9 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roteiro.llm.words import WordHashes, grams, mixed, slices, stored, texts
+from roteiro.llm.words import WordHashes, grams, mixed, slices, texts
 from roteiro.operators.quantiles import exact_quantile
+from roteiro.session import stored
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 #: Columns for hashed words and for pairs of words; good texts that each is taken to have had beforehand.
 COLUMNS = 1 << 18
 PRIOR = np.repeat([2.0, 20.0], COLUMNS)
+#: The most good documents that the first model is fitted on.
+SAMPLE = 20_000
 
 
 def features(known: WordHashes, text: bytes | None) -> np.ndarray:
@@ -51,9 +54,11 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def log_ratios(docs: DataFrame, good: DataFrame) -> np.ndarray:
     """For each feature, the logarithm of its probability in good texts over that in all texts.
 
+    ``good`` holds the ids of at most ``SAMPLE`` documents, few enough for every executor.
     Features that are rare get ratios near one, since few good texts could have held them.
     """
-    flagged = docs.select("doc_id", "text").join(good.select("doc_id", F.lit(True).alias("good")), "doc_id", "left").select("text", "good")
+    flags = F.broadcast(good.select("doc_id", F.lit(True).alias("good")))
+    flagged = docs.select("doc_id", "text").join(flags, "doc_id", "left").select("text", "good")
     totals = flagged.mapInArrow(_counted, "feature bigint, good bigint, everything bigint").groupBy("feature").agg(
         F.sum("good").alias("good"), F.sum("everything").alias("everything")).toArrow()
     counts = np.zeros((2, 2 * COLUMNS))
@@ -79,7 +84,8 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None) ->
 
     ``docs`` needs ``doc_id`` and ``text``; ``labels`` ``doc_id``, ``quality`` and ``toxic``,
     where good is quality 1 and toxic 0 in all of a document's rows. ``share`` is the part of
-    the documents to draw; by default the part that is good among those labelled. Returns
+    the documents to draw; by default the part that is good among those labelled. The model of
+    good texts is fitted on at most ``SAMPLE`` of them, that of all texts on every row. Returns
     ``doc_id``, ``log_weight`` and ``score`` (the noisy weight) of each drawn document.
 
     Documents without words are never drawn. Rows with equal ids and texts have equal scores
@@ -88,10 +94,14 @@ def resample(docs: DataFrame, labels: DataFrame, share: float | None = None) ->
     """
     judged = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(
         (F.coalesce(F.min("quality"), F.lit(0)) == 1).alias("fine"), (F.coalesce(F.max("toxic"), F.lit(0)) == 0).alias("clean"))
-    good = judged.where("fine AND clean")
+    judged = judged.select("doc_id", (F.col("fine") & F.col("clean")).alias("good"))
+    known = judged.agg(F.avg(F.col("good").cast("int")).alias("share"), F.count_if("good").alias("n")).first()
     if share is None:
-        share = judged.agg(F.avg((F.col("fine") & F.col("clean")).cast("int"))).first()[0]
-        share = 1.0 if share is None else share
+        share = 1.0 if known.share is None else known.share
+    # Hashes are evenly spread, so this bound leaves about half as many ids again as are needed.
+    order = F.shiftrightunsigned(F.xxhash64("doc_id"), 1)
+    bound = min(3 * SAMPLE * (1 << 62) // max(1, known.n), (1 << 63) - 1)
+    good = judged.where("good").select("doc_id", order.alias("order")).where(F.col("order") <= bound).orderBy("order").limit(SAMPLE)
     ratios = log_ratios(docs, good)
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 11) + 0.5) / float(1 << 53)
     kind = docs.schema["doc_id"].dataType.simpleString()
