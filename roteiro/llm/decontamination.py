@@ -19,7 +19,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roteiro.llm.words import ALPHANUMERIC, WordHashes, grams, lists, slices, stored, texts
+from roteiro.llm.words import ALPHANUMERIC, WordHashes, grams, lists, slices, texts
+from roteiro.session import stored
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

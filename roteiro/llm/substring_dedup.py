@@ -21,7 +21,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roteiro.llm.suffix_sort import common, suffix_order
-from roteiro.llm.words import lists, mixed, slices, stored, texts
+from roteiro.llm.words import lists, mixed, slices, texts
+from roteiro.session import stored
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
