@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from roteiro import schemas as S
 from roteiro.plans.fact import build_fact
 from roteiro.sources import archives as A
-from roteiro.session import shared_dir
-from roteiro.sources.tables import read_table
+from roteiro.session import new_work_dir, stored
+from roteiro.sources.tables import delivery_month, delivery_year, read_table
 
 
 def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -21,38 +21,84 @@ def archive_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
     return A.accepted_members(_archives(spark, tables_dir))
 
 
-def stage_members(archives: DataFrame, out_dir: str) -> dict[str, str]:
-    """Expand archives once and write three tables below ``out_dir``.
+class IncompleteArchiveError(RuntimeError):
+    """Raised when a delivered archive lacks one of the four feeds."""
 
-    ``membros``: accepted members (path, name, bytes, length) for the feed scans;
-    ``rejeitados``: unreadable archives (null member) and rejected member names, with the
-    reason; ``registros_invalidos``: feed records of the wrong width, with archive, member
-    and position. Returns the table paths.
+
+def stage_archives(archives: DataFrame, out_dir: str, complete: bool = False) -> str:
+    """Open each archive once and write everything that later jobs read, below ``out_dir``.
+
+    ``membros``: the accepted members; ``registros``: their records, one folder a member;
+    ``registros_invalidos``: records of the wrong width, by archive, member and position;
+    ``rejeitados``: unreadable archives, unsafe member names, and every feed for which an
+    archive was turned away whole, each with the reason. The feeds of the other archives are
+    ``viagem``, ``trecho``, ``passagem`` and ``pagamento``: staged tables as the periodic run
+    reads them, laid out by year and month of delivery, with their files in ``arquivos``.
+
+    With ``complete``, an archive without one of the feeds fails the run, after all is written.
     """
-    expanded = A.expand_all(archives).checkpoint()
-    accepted = expanded.where(F.col("motivo").isNull()).drop("motivo")
-    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("membros", "rejeitados", "registros_invalidos")}
-    accepted.write.mode("errorifexists").parquet(paths["membros"])
-    expanded.where(F.col("motivo").isNotNull()).select("caminho", "membro", "motivo").write.mode(
-        "errorifexists").parquet(paths["rejeitados"])
-    members = archives.sparkSession.read.parquet(paths["membros"]).where(F.col("membro").isin(S.REQUIRED_FILES))
-    records = A.member_records(members).where(F.col("linha") > 1)
-    records.where(~A.width_ok(F.col("membro"), F.size("campos"))).select(
-        "caminho", "membro", "linha", F.size("campos").alias("campos")).write.mode("errorifexists").parquet(
-        paths["registros_invalidos"])
-    return paths
+    spark, base = archives.sparkSession, out_dir.rstrip("/")
+    expanded = stored(A.expand_all(archives), "expanded-archives")
+    members = expanded.where("membro IS NOT NULL AND motivo IS NULL").drop("motivo")
+    members.write.parquet(f"{base}/membros.parquet")
+    parsed = A.member_records(members.where(F.col("membro").isin(S.REQUIRED_FILES)))
+    parsed.write.partitionBy("membro").parquet(f"{base}/registros.parquet")
+    records = staged_records(spark, base)
+    records.where("linha > 1 AND NOT _ok").select("caminho", "membro", "linha", F.size("campos").alias("campos")).write.parquet(
+        f"{base}/registros_invalidos.parquet")
+
+    checks = stored(member_checks(archives, expanded, records), "member-checks")
+    turned_away = checks.where("NOT ok").select("caminho", "membro", F.when(F.col("presente"), F.lit("records or header of the wrong width"))
+                                                .otherwise(F.lit("feed is missing")).alias("motivo"))
+    expanded.where("motivo IS NOT NULL").select("caminho", "membro", "motivo").unionByName(turned_away).write.parquet(
+        f"{base}/rejeitados.parquet")
 
+    good = checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
+    accepted = records.join(good, "caminho", "left_semi")
+    by_name = {table: A.named_by_position(accepted.where("linha > 1"), S.FEED_FILES[table], columns)
+               for table, columns in (("trecho", S.LEG_COLUMNS), ("passagem", S.TICKET_COLUMNS), ("pagamento", S.PAYMENT_COLUMNS))}
+    by_name["viagem"] = A.trips_by_header(accepted)
+    missing = [c for c in S.TRIP_COLUMNS if c not in by_name["viagem"].columns]
+    by_name["viagem"] = by_name["viagem"].withColumns({c: F.lit(None).cast("string") for c in missing})
+    for table, rows in by_name.items():
+        placed = rows.withColumn("arquivo", _member_path(F.lit(S.FEED_FILES[table])))
+        _by_period(placed, "arquivo").write.partitionBy("ano", "mes").parquet(f"{base}/{table}.parquet")
+    times = archives.select("caminho", (F.col("modificado_em") if "modificado_em" in archives.columns
+                                        else F.lit(None).cast("timestamp")).alias("modificado_em"))
+    members.join(good, "caminho", "left_semi").join(times, "caminho").select(
+        _member_path(F.col("membro")).alias("caminho"), "modificado_em", "tamanho").write.parquet(f"{base}/arquivos.parquet")
 
-def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every data record of every feed member as its list of fields; wrong widths set aside."""
-    records = A.feed_records(_archives(spark, tables_dir))
-    return records.where("_ok").select("caminho", "membro", "linha", "campos")
+    lacking = [f"{r.caminho}: {r.membro}" for r in checks.where("NOT presente").orderBy("caminho", "membro").limit(20).collect()]
+    if complete and lacking:
+        raise IncompleteArchiveError("feeds are missing in " + "; ".join(lacking))
+    return base
 
 
-def quarantined_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Feed records whose field count does not fit their member, with archive and position."""
-    records = A.feed_records(_archives(spark, tables_dir))
-    return records.where(~F.col("_ok")).select("caminho", "membro", "linha", F.size("campos").alias("campos"))
+def _member_path(member: F.Column) -> F.Column:
+    """Where a member would lie had its archive been unpacked beside itself."""
+    return F.concat(F.regexp_replace("caminho", r"\.zip$", ""), F.lit("/"), member)
+
+
+def _by_period(rows: DataFrame, path: str) -> DataFrame:
+    return rows.withColumns({"ano": F.coalesce(delivery_year(path), F.lit(0)), "mes": F.coalesce(delivery_month(path), F.lit(0))})
+
+
+def staged_records(spark: SparkSession, base: str) -> DataFrame:
+    """Every record of the staged archives' feeds, header included, with a width check."""
+    records = spark.read.schema(A.RECORD_SCHEMA).parquet(f"{base}/registros.parquet")
+    return records.withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
+
+
+def staged_feed(spark: SparkSession, base: str, table: str) -> DataFrame:
+    """One feed of the staged archives; empty when every archive was turned away."""
+    columns = ", ".join(f"{c} string" for c in [*S.FEED_COLUMNS[table], "arquivo", "caminho"])
+    return spark.read.schema(f"{columns}, linha bigint").parquet(f"{base}/{table}.parquet")
+
+
+def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the downloaded archives and return every feed record of the right width."""
+    base = stage_archives(_archives(spark, tables_dir), new_work_dir(spark, "archive_ingest"))
+    return staged_records(spark, base).where("linha > 1 AND _ok").select("caminho", "membro", "linha", "campos")
 
 
 def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -103,27 +149,13 @@ def member_schema_check(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_fact_of(archives: DataFrame) -> DataFrame:
     """The travel fact of each archive on its own, plus the archive path.
 
-    Archives missing a feed member or holding any record of the wrong width give no rows.
-    Each feed's file order is its record order; every join, the forward fill and the payer
-    choice stay within one archive.
+    Archives missing a feed member or holding any record of the wrong width give no rows; the
+    staged ``rejeitados`` table tells why. Each feed's file order is its record order; every
+    join, the forward fill and the payer choice stay within one archive.
     """
-    shared_dir(archives.sparkSession)
-    # Expansion and parsing run once: both are checkpointed to the shared folder.
-    expanded = A.expand_all(archives).checkpoint()
-    parsed = A.member_records(expanded.where(F.col("motivo").isNull() & F.col("membro").isin(S.REQUIRED_FILES)))
-    parsed = parsed.checkpoint()
-    checks = member_checks(archives, expanded, parsed)
-    good = checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
-    with_header = parsed.join(good, "caminho", "left_semi")
-    records = with_header.where(F.col("linha") > 1).withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
-
-    def feed(member: str, columns: list[str]) -> DataFrame:
-        return A.named_by_position(records, member, columns).withColumn("arquivo", F.col("caminho"))
-
-    legs = feed(S.FEED_FILES["trecho"], S.LEG_COLUMNS)
-    tickets = feed(S.FEED_FILES["passagem"], S.TICKET_COLUMNS)
-    payments = feed(S.FEED_FILES["pagamento"], S.PAYMENT_COLUMNS)
-    trips = A.trips_by_header(with_header).withColumn("arquivo", F.col("caminho"))
+    spark = archives.sparkSession
+    base = stage_archives(archives, new_work_dir(spark, "archive_fact"))
+    legs, tickets, trips, payments = (staged_feed(spark, base, t) for t in ("trecho", "passagem", "viagem", "pagamento"))
     fact = build_fact(legs, tickets, trips, payments, scope=["caminho"])
     return fact.select(*S.FACT_COLUMNS, "caminho")
 

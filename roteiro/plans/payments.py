@@ -44,6 +44,19 @@ def agency_payment_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("v").cast(parse.MONEY_TYPE).alias("total"))
 
 
+def refund_ratio_by_agency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each paying agency got back against what it paid for tickets and per diems.
+
+    ``razao`` is null for an agency that paid nothing, and above 1 when more came back.
+    """
+    value = parse.money("valor")
+    paid = F.col("tipo_pagamento").isin("PASSAGEM", "DIÁRIAS") & (value > 0)
+    totals = _reduced(spark, tables_dir).groupBy("codigo_orgao_pagador").agg(*[
+        F.coalesce(F.sum(v), F.lit(0)).cast(parse.MONEY_TYPE).alias(name)
+        for name, v in (("devolvido", F.when(value < 0, -value)), ("pago", F.when(paid, value)))])
+    return totals.withColumn("razao", F.when(F.col("pago") != 0, F.col("devolvido").cast("double") / F.col("pago").cast("double")))
+
+
 def spend_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment totals per unit, paying agency and parent agency, with subtotals and a total."""
     pay = _reduced(spark, tables_dir)
@@ -151,6 +164,13 @@ SELECT codigo_orgao_superior, tipo_pagamento, count(*) AS pagamentos,
 FROM {_PAY} GROUP BY 1, 2
 """
 
+REFUND_RATIO_BY_AGENCY_SQL = f"""
+SELECT *, CASE WHEN pago <> 0 THEN CAST(devolvido AS DOUBLE) / CAST(pago AS DOUBLE) END AS razao FROM (
+  SELECT codigo_orgao_pagador, CAST(coalesce(sum(-v) FILTER (WHERE v < 0), 0) AS DECIMAL(18,2)) AS devolvido,
+         CAST(coalesce(sum(v) FILTER (WHERE v > 0 AND tipo_pagamento IN ('PASSAGEM', 'DIÁRIAS')), 0) AS DECIMAL(18,2)) AS pago
+  FROM (SELECT *, {Q.money('valor')} AS v FROM {_PAY}) GROUP BY 1)
+"""
+
 SPEND_ROLLUP_SQL = f"""
 SELECT CAST(3 - bit_count(CAST(grouping(codigo_orgao_superior, codigo_orgao_pagador, codigo_unidade_gestora_pagadora) AS INTEGER)) AS INTEGER) AS nivel,
        codigo_orgao_superior, codigo_orgao_pagador, codigo_unidade_gestora_pagadora, count(*) AS pagamentos,

@@ -90,7 +90,10 @@ def duplicate_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def revised_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips delivered in several versions and the columns whose values changed."""
-    trips = read_table(spark, tables_dir, "viagem").select(*S.TRIP_COLUMNS).distinct()
+    every = read_table(spark, tables_dir, "viagem").select(*S.TRIP_COLUMNS)
+    # Few trips are delivered more than once; only their columns are compared.
+    again = every.groupBy(F.struct(*S.TRIP_KEY).alias("_k")).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_k")
+    trips = every.withColumn("_k", F.struct(*S.TRIP_KEY)).join(again, "_k", "left_semi").drop("_k").distinct()
     value_cols = S.TRIP_COLUMNS[2:]
     # A column changed when two versions hold different values (min differs from max) or
     # some versions hold a value and others a null; min, max and count combine map-side.

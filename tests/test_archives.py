@@ -5,7 +5,11 @@ All member contents are invented for the test; one archive is deliberately trunc
 
 from __future__ import annotations
 
-from roteiro.plans.archives import member_checks
+import pytest
+
+from roteiro import schemas as S
+from roteiro.plans.archives import IncompleteArchiveError, member_checks, stage_archives, staged_feed
+from roteiro.plans.refresh import run_period
 from roteiro.sources import archives as A
 from tests.zips import archive, member
 
@@ -60,18 +64,38 @@ def test_member_checks(spark):
 
 
 def test_trips_named_from_header_positions(spark):
-    named = A.trips_by_header(A.member_records(A.feed_members(_archives(spark), ["2023_Viagem.csv"]))).collect()
-    assert len(named) == 1
-    assert named[0].codigo_orgao_solicitante is None or named[0].codigo_orgao_solicitante == "010"
-
-
-def test_stage_members_writes_members_rejections_and_bad_records(spark, scratch):
-    from roteiro.plans.archives import stage_members
-
-    paths = stage_members(_archives(spark), f"{scratch}/staged")
-    members = {r.membro for r in spark.read.parquet(paths["membros"]).collect()}
-    assert members == {"2023_Trecho.csv", "2023_Viagem.csv"}
-    rejected = spark.read.parquet(paths["rejeitados"]).collect()
-    assert any(r.membro is None and r.caminho == "a/broken.zip" for r in rejected)
-    bad = [(r.membro, r.linha, r.campos) for r in spark.read.parquet(paths["registros_invalidos"]).collect()]
-    assert bad == [("2023_Trecho.csv", 3, 13)]
+    header = [f"x{i}" for i in range(18)]
+    for position, name in zip(S.TRIP_MEMBER_POSITIONS, S.TRIP_HEADER_NAMES):
+        header[position] = name
+    data = archive({"2023_Viagem.csv": member(";".join(header) + "\n\n" + ";".join(f"v{i}" for i in range(18)) + "\n\n")})
+    one = spark.createDataFrame([("a.zip", bytearray(data))], "caminho string, conteudo binary")
+    named = A.trips_by_header(A.member_records(A.feed_members(one))).collect()
+    want = dict(zip(S.TRIP_HEADER_NAMES.values(), (f"v{i}" for i in S.TRIP_MEMBER_POSITIONS)))
+    assert [r.asDict() for r in named] == [want | {"caminho": "a.zip", "linha": 2}]
+
+
+def test_archives_without_files_are_checked(spark):
+    empty = spark.createDataFrame([("e.zip", bytearray(archive({})))], "caminho string, conteudo binary")
+    assert [(r.caminho, r.presente, r.ok) for r in member_checks(empty).collect()] == [("e.zip", False, False)] * 4
+    assert A.accepted_members(empty).count() == A.rejections(empty).count() == 0
+
+
+def test_staging_writes_members_rejections_and_bad_records(spark, scratch):
+    base = stage_archives(_archives(spark), f"{scratch}/staged")
+    read = lambda name: spark.read.parquet(f"{base}/{name}.parquet").collect()
+    assert {r.membro for r in read("membros")} == {"2023_Trecho.csv", "2023_Viagem.csv"}
+    reasons = {(r.caminho, r.membro): r.motivo for r in read("rejeitados")}
+    assert ("a/broken.zip", None) in reasons
+    assert reasons["a/ok.zip", "2023_Pagamento.csv"] == "feed is missing"
+    assert reasons["a/ok.zip", "2023_Trecho.csv"] == "records or header of the wrong width"
+    assert [(r.membro, r.linha, r.campos) for r in read("registros_invalidos")] == [("2023_Trecho.csv", 3, 13)]
+    assert staged_feed(spark, base, "viagem").collect() == read("arquivos") == []
+    with pytest.raises(IncompleteArchiveError, match="a/ok.zip: 2023_Pagamento.csv"):
+        stage_archives(_archives(spark), f"{scratch}/complete", complete=True)
+
+
+def test_the_periodic_run_takes_staged_archives(spark, sf0001, scratch):
+    base = stage_archives(spark.read.parquet(f"{sf0001}/pacotes.parquet"), f"{scratch}/staged")
+    period = spark.read.parquet(f"{base}/viagem.parquet").select("ano", "mes").first()
+    steps = {r.etapa: r.linhas for r in run_period(spark, base, f"{scratch}/run", period.ano, period.mes, root="downloads").collect()}
+    assert steps["staged_viagem"] > 0 and steps["fact"] == steps["typed"] > 0

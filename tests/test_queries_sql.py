@@ -24,6 +24,9 @@ PAIRS = {
     "title_case": (fact.title_case_places, fact.TITLE_CASE_SQL),
     "top_countries": (reports.top_countries, reports.TOP_COUNTRIES_SQL),
     "trips_by_agency": (reports.trips_by_agency, reports.TRIPS_BY_AGENCY_SQL),
+    "agency_monthly_trips": (reports.agency_monthly_trips, reports.AGENCY_MONTHLY_TRIPS_SQL),
+    "spend_by_destination_country": (reports.spend_by_destination_country, reports.SPEND_BY_DESTINATION_COUNTRY_SQL),
+    "refund_ratio_by_agency": (payments.refund_ratio_by_agency, payments.REFUND_RATIO_BY_AGENCY_SQL),
     "urgent_share": (trips.urgent_share, trips.URGENT_SHARE_SQL),
     "traveller_activity": (trips.traveller_activity, trips.TRAVELLER_ACTIVITY_SQL),
     "trip_durations": (trips.trip_durations, trips.TRIP_DURATIONS_SQL),
