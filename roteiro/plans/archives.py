@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.plans.fact import build_fact
+from roteiro.plans.quality import mask_tax_id
 from roteiro.sources import archives as A
 from roteiro.session import new_work_dir, stored
-from roteiro.sources.tables import delivery_month, delivery_year, read_table
+from roteiro.sources.tables import read_table
 
 
 def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,88 +20,123 @@ def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def archive_expand(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every accepted member of every readable archive: path, member name, bytes, length."""
-    return A.accepted_members(_archives(spark, tables_dir))
+    """Every accepted member of every readable archive: path, member name, bytes, length.
+
+    Members and rejections, with their reasons, are written to tables in the work folder.
+    """
+    expanded = stored(A.expand_all(_archives(spark, tables_dir)), "expanded-archives")
+    base = new_work_dir(spark, "archive_expand")
+    expanded.where("motivo IS NOT NULL").select("caminho", "membro", "motivo").write.parquet(f"{base}/rejeitados.parquet")
+    expanded.where("membro IS NOT NULL AND motivo IS NULL").drop("motivo").write.parquet(f"{base}/membros.parquet")
+    return spark.read.parquet(f"{base}/membros.parquet")
 
 
 class IncompleteArchiveError(RuntimeError):
     """Raised when a delivered archive lacks one of the four feeds."""
 
 
-def stage_archives(archives: DataFrame, out_dir: str, complete: bool = False) -> str:
-    """Open each archive once and write everything that later jobs read, below ``out_dir``.
-
-    ``membros``: the accepted members; ``registros``: their records, one folder a member;
-    ``registros_invalidos``: records of the wrong width, by archive, member and position;
-    ``rejeitados``: unreadable archives, unsafe member names, and every feed for which an
-    archive was turned away whole, each with the reason. The feeds of the other archives are
-    ``viagem``, ``trecho``, ``passagem`` and ``pagamento``: staged tables as the periodic run
-    reads them, laid out by year and month of delivery, with their files in ``arquivos``.
+class OpenedArchives:
+    """Archives opened and parsed once: ``expanded``, ``records``, ``checks`` and ``good``.
 
-    With ``complete``, an archive without one of the feeds fails the run, after all is written.
+    ``good`` are the archives whose four feeds are all there and of the right width; others
+    are turned away whole.
     """
-    spark, base = archives.sparkSession, out_dir.rstrip("/")
-    expanded = stored(A.expand_all(archives), "expanded-archives")
-    members = expanded.where("membro IS NOT NULL AND motivo IS NULL").drop("motivo")
-    members.write.parquet(f"{base}/membros.parquet")
-    parsed = A.member_records(members.where(F.col("membro").isin(S.REQUIRED_FILES)))
-    parsed.write.partitionBy("membro").parquet(f"{base}/registros.parquet")
-    records = staged_records(spark, base)
-    records.where("linha > 1 AND NOT _ok").select("caminho", "membro", "linha", F.size("campos").alias("campos")).write.parquet(
-        f"{base}/registros_invalidos.parquet")
-
-    checks = stored(member_checks(archives, expanded, records), "member-checks")
-    turned_away = checks.where("NOT ok").select("caminho", "membro", F.when(F.col("presente"), F.lit("records or header of the wrong width"))
-                                                .otherwise(F.lit("feed is missing")).alias("motivo"))
-    expanded.where("motivo IS NOT NULL").select("caminho", "membro", "motivo").unionByName(turned_away).write.parquet(
-        f"{base}/rejeitados.parquet")
-
-    good = checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
-    accepted = records.join(good, "caminho", "left_semi")
-    by_name = {table: A.named_by_position(accepted.where("linha > 1"), S.FEED_FILES[table], columns)
-               for table, columns in (("trecho", S.LEG_COLUMNS), ("passagem", S.TICKET_COLUMNS), ("pagamento", S.PAYMENT_COLUMNS))}
-    by_name["viagem"] = A.trips_by_header(accepted)
-    missing = [c for c in S.TRIP_COLUMNS if c not in by_name["viagem"].columns]
-    by_name["viagem"] = by_name["viagem"].withColumns({c: F.lit(None).cast("string") for c in missing})
-    for table, rows in by_name.items():
-        placed = rows.withColumn("arquivo", _member_path(F.lit(S.FEED_FILES[table])))
-        _by_period(placed, "arquivo").write.partitionBy("ano", "mes").parquet(f"{base}/{table}.parquet")
-    times = archives.select("caminho", (F.col("modificado_em") if "modificado_em" in archives.columns
-                                        else F.lit(None).cast("timestamp")).alias("modificado_em"))
-    members.join(good, "caminho", "left_semi").join(times, "caminho").select(
-        _member_path(F.col("membro")).alias("caminho"), "modificado_em", "tamanho").write.parquet(f"{base}/arquivos.parquet")
-
-    lacking = [f"{r.caminho}: {r.membro}" for r in checks.where("NOT presente").orderBy("caminho", "membro").limit(20).collect()]
-    if complete and lacking:
-        raise IncompleteArchiveError("feeds are missing in " + "; ".join(lacking))
-    return base
 
+    def __init__(self, archives: DataFrame):
+        self.expanded = stored(A.expand_all(archives), "expanded-archives")
+        members = self.expanded.where("motivo IS NULL").where(F.col("membro").isin(S.REQUIRED_FILES))
+        self.records = stored(A.member_records(members), "archive-records").withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
+        self.checks = stored(member_checks(archives, self.expanded, self.records), "member-checks")
+        self.good = self.checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
+
+    def accepted(self) -> DataFrame:
+        """The records, header included, of archives that are not turned away."""
+        return self.records.join(self.good, "caminho", "left_semi")
+
+    def invalid(self) -> DataFrame:
+        """Records of the wrong width, with archive, member and position."""
+        return self.records.where("linha > 1 AND NOT _ok").select("caminho", "membro", "linha", F.size("campos").alias("campos"))
+
+    def rejections(self) -> DataFrame:
+        """Unreadable archives, unsafe member names, and the feeds for which archives were turned away."""
+        reason = F.when(F.col("presente"), F.lit("records or header of the wrong width")).otherwise(F.lit("feed is missing"))
+        return self.expanded.where("motivo IS NOT NULL").select("caminho", "membro", "motivo").unionByName(
+            self.checks.where("NOT ok").select("caminho", "membro", reason.alias("motivo")))
+
+    def require_feeds(self) -> None:
+        """Stop when an archive lacks a feed; the error names up to twenty of them."""
+        lacking = self.checks.where("NOT presente").orderBy("caminho", "membro").limit(20).collect()
+        if lacking:
+            raise IncompleteArchiveError("feeds are missing in " + "; ".join(f"{r.caminho}: {r.membro}" for r in lacking))
 
-def _member_path(member: F.Column) -> F.Column:
-    """Where a member would lie had its archive been unpacked beside itself."""
-    return F.concat(F.regexp_replace("caminho", r"\.zip$", ""), F.lit("/"), member)
 
+def _write_by_archive(rows: DataFrame, path: str, parts: tuple[str, ...] = ()) -> None:
+    """Write rows in a folder for each archive, replacing what it held from the same archives."""
+    rows.withColumn("pacote", F.sha2("caminho", 256)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        *parts, "pacote").parquet(path)
 
-def _by_period(rows: DataFrame, path: str) -> DataFrame:
-    return rows.withColumns({"ano": F.coalesce(delivery_year(path), F.lit(0)), "mes": F.coalesce(delivery_month(path), F.lit(0))})
 
+def stage_archives(archives: DataFrame, out_dir: str, complete: bool = False) -> str:
+    """Take downloaded archives into the staged feed tables below ``out_dir``.
+
+    ``viagem``, ``trecho``, ``passagem`` and ``pagamento`` hold the records of every archive
+    that passes its checks, as text, laid out by the year and month of its last change, with
+    travellers' tax ids masked; ``arquivos`` lists their files, so the periodic run can start
+    from here. ``rejeitados`` has each rejected archive, member name and feed with the reason,
+    ``registros_invalidos`` the records of the wrong width. Staging an archive again replaces
+    its own rows. With ``complete``, an archive without one of the feeds fails the run, after
+    the rejections are written.
+    """
+    base, opened = out_dir.rstrip("/"), OpenedArchives(archives)
+    _write_by_archive(opened.rejections(), f"{base}/rejeitados.parquet")
+    _write_by_archive(opened.invalid(), f"{base}/registros_invalidos.parquet")
+    if complete:
+        opened.require_feeds()
+
+    times = archives.select("caminho", "modificado_em", F.year("modificado_em").alias("ano"), F.month("modificado_em").alias("mes"))
+    accepted = opened.accepted().where("linha > 1").join(times, "caminho")
+    for table, file_name in S.FEED_FILES.items():
+        columns = [F.get("campos", F.lit(i)).alias(c) for i, c in enumerate(S.FEED_COLUMNS[table])]
+        rows = accepted.where(F.col("membro") == file_name).select(
+            *columns, F.concat_ws("/", "caminho", "membro").alias("arquivo"), "linha", "caminho", "ano", "mes")
+        if table == "viagem":
+            rows = rows.withColumn("cpf_viajante", F.coalesce(mask_tax_id("cpf_viajante"), "cpf_viajante"))
+        _write_by_archive(rows, f"{base}/{table}.parquet", ("ano", "mes"))
+    files = opened.expanded.where("membro IS NOT NULL AND motivo IS NULL").join(opened.good, "caminho", "left_semi")
+    _write_by_archive(files.drop("motivo", "conteudo").join(times.select("caminho", "modificado_em"), "caminho").select(
+        "caminho", F.concat_ws("/", "caminho", "membro").alias("arquivo"), "modificado_em", "tamanho"), f"{base}/arquivos_por_pacote.parquet")
+    listing = _staged(archives.sparkSession, base, "arquivos_por_pacote", "arquivo string, modificado_em timestamp, tamanho bigint")
+    listing.withColumnRenamed("arquivo", "caminho").write.mode("overwrite").parquet(f"{base}/arquivos.parquet")
+    return base
 
-def staged_records(spark: SparkSession, base: str) -> DataFrame:
-    """Every record of the staged archives' feeds, header included, with a width check."""
-    records = spark.read.schema(A.RECORD_SCHEMA).parquet(f"{base}/registros.parquet")
-    return records.withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
+
+def _staged(spark: SparkSession, base: str, table: str, schema: str) -> DataFrame:
+    """A table written by archive; empty when no archive had rows for it."""
+    return spark.read.schema(schema).parquet(f"{base}/{table}.parquet")
 
 
 def staged_feed(spark: SparkSession, base: str, table: str) -> DataFrame:
-    """One feed of the staged archives; empty when every archive was turned away."""
-    columns = ", ".join(f"{c} string" for c in [*S.FEED_COLUMNS[table], "arquivo", "caminho"])
-    return spark.read.schema(f"{columns}, linha bigint").parquet(f"{base}/{table}.parquet")
+    """One feed of the staged archives, with its year and month."""
+    columns = ", ".join(f"{c} string" for c in [*S.FEED_COLUMNS[table], "arquivo"])
+    return _staged(spark, base, table, f"{columns}, linha bigint, ano int, mes int")
+
+
+def land_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stage the downloaded archives and return the content of the four feed tables."""
+    base = stage_archives(_archives(spark, tables_dir), new_work_dir(spark, "land_archives"))
+    return reduce(DataFrame.unionByName, [staged_feed(spark, base, table).select(
+        F.lit(table).alias("tabela"), "ano", "mes", "arquivo", "linha", F.array(*S.FEED_COLUMNS[table]).alias("campos"))
+        for table in S.FEED_FILES])
 
 
 def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage the downloaded archives and return every feed record of the right width."""
-    base = stage_archives(_archives(spark, tables_dir), new_work_dir(spark, "archive_ingest"))
-    return staged_records(spark, base).where("linha > 1 AND _ok").select("caminho", "membro", "linha", "campos")
+    """Every data record of every feed member as its list of fields; wrong widths set aside.
+
+    Records of the wrong width are written to a table of their own in the work folder.
+    """
+    opened = OpenedArchives(_archives(spark, tables_dir))
+    opened.invalid().write.parquet(f"{new_work_dir(spark, 'archive_ingest')}/registros_invalidos.parquet")
+    return opened.records.where("linha > 1 AND _ok").select("caminho", "membro", "linha", "campos")
 
 
 def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -150,13 +188,18 @@ def archive_fact_of(archives: DataFrame) -> DataFrame:
     """The travel fact of each archive on its own, plus the archive path.
 
     Archives missing a feed member or holding any record of the wrong width give no rows; the
-    staged ``rejeitados`` table tells why. Each feed's file order is its record order; every
-    join, the forward fill and the payer choice stay within one archive.
+    reasons are written to a table in the work folder. Each feed's file order is its record
+    order; every join, the forward fill and the payer choice stay within one archive.
     """
-    spark = archives.sparkSession
-    base = stage_archives(archives, new_work_dir(spark, "archive_fact"))
-    legs, tickets, trips, payments = (staged_feed(spark, base, t) for t in ("trecho", "passagem", "viagem", "pagamento"))
-    fact = build_fact(legs, tickets, trips, payments, scope=["caminho"])
+    opened = OpenedArchives(archives)
+    opened.rejections().write.parquet(f"{new_work_dir(archives.sparkSession, 'archive_fact')}/rejeitados.parquet")
+    with_header = opened.accepted()
+
+    def feed(table: str) -> DataFrame:
+        return A.named_by_position(with_header.where("linha > 1"), S.FEED_FILES[table], S.FEED_COLUMNS[table]).withColumn("arquivo", F.col("caminho"))
+
+    trips = A.trips_by_header(with_header).withColumn("arquivo", F.col("caminho"))
+    fact = build_fact(feed("trecho"), feed("passagem"), trips, feed("pagamento"), scope=["caminho"])
     return fact.select(*S.FACT_COLUMNS, "caminho")
 
 

@@ -80,18 +80,40 @@ def test_archives_without_files_are_checked(spark):
     assert A.accepted_members(empty).count() == A.rejections(empty).count() == 0
 
 
-def test_staging_writes_members_rejections_and_bad_records(spark, scratch):
-    base = stage_archives(_archives(spark), f"{scratch}/staged")
-    read = lambda name: spark.read.parquet(f"{base}/{name}.parquet").collect()
-    assert {r.membro for r in read("membros")} == {"2023_Trecho.csv", "2023_Viagem.csv"}
-    reasons = {(r.caminho, r.membro): r.motivo for r in read("rejeitados")}
-    assert ("a/broken.zip", None) in reasons
+def test_staging_keeps_whole_archives_and_every_reason(spark, scratch):
+    archives = _archives(spark).selectExpr("*", "TIMESTAMP '2023-05-06 07:08:09' AS modificado_em")
+    base = stage_archives(archives, f"{scratch}/staged")
+    reasons = {(r.caminho, r.membro): r.motivo for r in spark.read.parquet(f"{base}/rejeitados.parquet").collect()}
+    assert ("a/broken.zip", None) in reasons and ("a/ok.zip", "/abs.txt") in reasons
     assert reasons["a/ok.zip", "2023_Pagamento.csv"] == "feed is missing"
     assert reasons["a/ok.zip", "2023_Trecho.csv"] == "records or header of the wrong width"
-    assert [(r.membro, r.linha, r.campos) for r in read("registros_invalidos")] == [("2023_Trecho.csv", 3, 13)]
-    assert staged_feed(spark, base, "viagem").collect() == read("arquivos") == []
+    assert [(r.membro, r.linha, r.campos) for r in spark.read.parquet(f"{base}/registros_invalidos.parquet").collect()] == [("2023_Trecho.csv", 3, 13)]
+    assert staged_feed(spark, base, "viagem").count() == 0
     with pytest.raises(IncompleteArchiveError, match="a/ok.zip: 2023_Pagamento.csv"):
-        stage_archives(_archives(spark), f"{scratch}/complete", complete=True)
+        stage_archives(archives, f"{scratch}/complete", complete=True)
+
+
+def _whole(trip):
+    """An archive with one record a feed; the tax id is made up."""
+    def rows(n, first):
+        return member(";".join(["h"] * n) + "\n" + ";".join([first] + [f"v{i}" for i in range(1, n)]) + "\n")
+    trips = ["t"] * 8 + ["123.456.789-01"] + ["u"] * 9
+    return archive({"2023_Trecho.csv": rows(14, trip), "2023_Passagem.csv": rows(19, trip), "2023_Pagamento.csv": rows(10, trip),
+                    "2023_Viagem.csv": member(";".join(["h"] * 20) + "\n" + ";".join([trip, *trips]) + "\n")})
+
+
+def test_staging_again_replaces_only_its_archives(spark, scratch):
+    def land(*trips):
+        rows = [(f"d/{t}.zip", bytearray(_whole(t))) for t in trips]
+        return stage_archives(spark.createDataFrame(rows, "caminho string, conteudo binary").selectExpr(
+            "*", "TIMESTAMP '2023-05-06 07:08:09' AS modificado_em"), f"{scratch}/staged")
+    land("1", "2")
+    base = land("2", "3")
+    assert sorted(r.id_viagem for r in staged_feed(spark, base, "trecho").collect()) == ["1", "2", "3"]
+    trip = staged_feed(spark, base, "viagem").where("id_viagem = '3'").first()
+    assert (trip.arquivo, trip.linha, trip.ano, trip.mes) == ("d/3.zip/2023_Viagem.csv", 2, 2023, 5)
+    assert trip[len(S.TRIP_COLUMNS) - 1] is None and "***.456.789-**" in tuple(trip)
+    assert spark.read.parquet(f"{base}/arquivos.parquet").count() == 12
 
 
 def test_the_periodic_run_takes_staged_archives(spark, sf0001, scratch):

@@ -8,7 +8,7 @@ import pytest
 
 from roteiro import schemas as S
 from roteiro.operators.near_duplicates import bucket_links, shingles
-from roteiro.plans import learning, payments, quality, reports, routes, trips
+from roteiro.plans import accounts, learning, payments, quality, reports, routes, trips
 
 
 @pytest.fixture()
@@ -85,6 +85,53 @@ def test_monthly_trips_keep_unreadable_months(spark, tables):
     assert rows_of(reports.agency_monthly_trips(spark, tables(**fact_feeds()))) == [("Ministério", 2023, 3, 1), ("Ministério", None, None, 1)]
 
 
+def test_every_lost_ticket_has_a_reason(spark, tables):
+    feeds = fact_feeds()
+    ticket = feeds["passagem"][0]
+    feeds["passagem"] += [ticket | {"cidade_origem_ida": "BRASÍLIA"}, ticket | {"cidade_origem_ida": "Goiânia", "valor_da_passagem": "x"},
+                          ticket | key("9"), ticket | key("1", None), ticket | key("3"), ticket | key("4")]
+    feeds["trecho"] += [feeds["trecho"][0] | key("3"), feeds["trecho"][0] | key("4")]
+    feeds["viagem"] += [key("4")]
+    feeds["pagamento"] += [key("3") | {"tipo_pagamento": "PASSAGEM"}, key("4") | {"tipo_pagamento": "Passagem"}]
+    assert rows_of(accounts.fact_losses(spark, tables(**feeds))) == [
+        ("grafia", 1, 1, Decimal("10.00")), ("no_fato", 4, 2, Decimal("21.00")), ("outra_origem", 1, 1, None),
+        ("sem_pagador", 1, 1, Decimal("10.00")), ("sem_trecho", 2, 2, Decimal("20.00")), ("sem_viagem", 1, 1, Decimal("10.00"))]
+
+
+def test_trip_summary(spark, tables):
+    feeds = fact_feeds()
+    feeds["viagem"] = [feeds["viagem"][0] | {"cpf_viajante": "12345678901"}, key("5", None) | {"periodo_data_inicio": "x"}]
+    feeds["trecho"] = [t | {"sequencia_trecho": n} for t, n in zip(feeds["trecho"], "121")] + [feeds["trecho"][0] | {"sequencia_trecho": "1"}]
+    feeds["passagem"] += [feeds["passagem"][0] | {"taxa_de_servico": "1,5"}, feeds["passagem"][0] | {"taxa_de_servico": "bad"}]
+    found = {r.id_viagem: r for r in accounts.trip_summary(spark, tables(**feeds)).collect()}
+    one, five = found["1"], found["5"]
+    assert (one.cpf_viajante, one.trechos, one.bilhetes, one.tarifas, one.pagamentos, one.pago) == ("***.456.789-**", 2, 3, Decimal("27.00"), 1, None)
+    assert (str(one.inicio), one.fim) == ("2023-03-02", None)
+    assert (five.trechos, five.bilhetes, five.tarifas, five.pagamentos, five.codigo_orgao_pagador, five.inicio) == (0, 0, None, 0, None, None)
+
+
+def test_trip_history_keeps_returns_to_earlier_values(spark):
+    files = [(f, f"2023-0{m}-01 00:00:00") for f, m in (("b", 1), ("a", 2), ("c", 3), ("d", 4))]
+    listing = spark.createDataFrame(files, "caminho string, m string").selectExpr("caminho", "CAST(m AS timestamp) AS modificado_em")
+    names = [("b", 1, "x"), ("b", 2, "A"), ("a", 1, "A"), ("c", 1, "B"), ("d", 5, "A")]
+    rows = [(*[{"id_viagem": "1", "nome": n}.get(c) for c in S.TRIP_COLUMNS], f, line) for f, line, n in names]
+    trips = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in S.TRIP_COLUMNS) + ", arquivo string, linha bigint")
+    got = [(r.versao, r.nome, r.valido_de.month, r.valido_ate and r.valido_ate.month) for r in accounts.versions_of(trips, listing).collect()]
+    assert sorted(got) == [(1, "A", 1, 3), (2, "B", 3, 4), (3, "A", 4, None)]
+
+
+def test_months_are_built_apart(spark, tables):
+    folder = tables(**fact_feeds())
+    for name in fact_feeds():
+        rows = spark.read.parquet(f"{folder}/{name}.parquet").drop("arquivo")
+        months = ["portal/2023/01/x", "portal/2023/02/x", "other/2023/03/x"] + ["portal/2023/04/x"] * (name == "viagem")
+        for i, month in enumerate(months):
+            rows.selectExpr("*", f"'{month}' AS arquivo").write.mode("append" if i else "overwrite").parquet(f"{folder}/months/{name}.parquet")
+    got = rows_of(accounts.monthly_backfill(spark, f"{folder}/months"))
+    one = [("orgaos", "Ministério", 2, 7), ("paises", "Itália", 1, 3), ("paises", "Peru", 2, 4)]
+    assert got == [(2023, m, *r) for m in (1, 2) for r in one]
+
+
 def test_texts_that_a_head_rejects_are_compared(spark):
     banded = spark.createDataFrame([(i, 0, 7) for i in range(1, 5)], "id bigint, band int, bucket bigint")
     signatures = {1: [0, 0, 0, 0, 0], 2: [0, 1, 1, 1, 1], 3: [0, 1, 1, 1, 2], 4: [0, 5, 6, 7, 8]}
