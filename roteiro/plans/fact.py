@@ -143,9 +143,16 @@ def build_fact(legs: DataFrame, tickets: DataFrame, trips: DataFrame, payments:
     choice stay within one scope value, and the scope columns lead the output.
     """
     scope = list(scope)
-    keys = scope + S.TRIP_KEY
     pairs = join_legs_tickets(legs, tickets, normalize_ticket_keys, scope)
     filled = fill_ticket_values(pairs, within_trip=fill_within_trip, scope=scope)
+    return fact_of_pairs(filled, trips, payments, keep_order, scope)
+
+
+def fact_of_pairs(filled: DataFrame, trips: DataFrame, payments: DataFrame, keep_order: bool = False,
+                  scope: Sequence[str] = ()) -> DataFrame:
+    """The fact of filled leg-ticket pairs: each joined to its trip's rows and ticket payer."""
+    scope = list(scope)
+    keys = scope + S.TRIP_KEY
     trips_part = trips.select(*scope, *S.TRIP_KEY, *S.TRIP_FACT_COLUMNS,
                               F.col("arquivo").alias("viagem_arquivo"),
                               F.col("linha").alias("viagem_linha")).fillna(S.TRIP_DEFAULTS)

@@ -8,7 +8,9 @@ new version and never a mix, and a job never overwrites the data it is reading.
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,8 +79,15 @@ def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
+    _point(spark, base, name)
+    return target
+
+
+def _point(spark: SparkSession, base: str, text: str) -> None:
+    """Replace the pointer of a versioned table at once."""
+    name = uuid.uuid4().hex
     staged = f"{base.rstrip('/')}/.{POINTER}-{name}"
-    write_text(spark, staged, name)
+    write_text(spark, staged, text)
     _, src, jvm = _fs(spark, staged)
     dst = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{POINTER}")
     context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(
@@ -87,7 +96,32 @@ def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = No
     options = spark.sparkContext._gateway.new_array(rename, 1)
     options[0] = rename.OVERWRITE
     context.rename(src, dst, options)
-    return target
+
+
+def _parts(spark: SparkSession, base: str) -> dict[str, str]:
+    pointer = f"{base.rstrip('/')}/{POINTER}"
+    return json.loads(read_text(spark, pointer)) if path_exists(spark, pointer) else {}
+
+
+def commit_parts(df: DataFrame, base: str, part: str, values: Iterable) -> None:
+    """Replace the parts of a table whose column ``part`` has one of ``values`` by the rows of ``df``.
+
+    The pointer names the folder of every part, so other parts keep their files, and readers
+    see all changes at once or none. ``values`` must be few.
+    """
+    spark, name = df.sparkSession, f"v-{uuid.uuid4().hex}"
+    target = f"{base.rstrip('/')}/{name}"
+    df.write.partitionBy(part).parquet(target)
+    written = {folder.rsplit("=", 1)[1]: f"{name}/{folder.rsplit('/', 1)[1]}" for folder in folders(spark, target) if "=" in folder}
+    kept = {value: folder for value, folder in _parts(spark, base).items() if value not in set(map(str, values))}
+    _point(spark, base, json.dumps(kept | written))
+
+
+def read_parts(spark: SparkSession, base: str, values: Iterable | None = None) -> DataFrame | None:
+    """A table committed in parts, or those of its parts with ``values``; None when there are none."""
+    wanted = None if values is None else set(map(str, values))
+    found = [f"{base.rstrip('/')}/{folder}" for value, folder in _parts(spark, base).items() if wanted is None or value in wanted]
+    return spark.read.parquet(*found) if found else None
 
 
 def write_csv(df: DataFrame, path: str, single_file: bool = False, order: list | None = None,

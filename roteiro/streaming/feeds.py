@@ -14,12 +14,15 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from pyspark.sql.utils import AnalysisException
 
 from roteiro import schemas as S
 from roteiro.functions import parse
-from roteiro.plans.fact import build_fact
-from roteiro.sinks.files import commit_version
+from roteiro.plans.fact import fact_of_pairs, fill_ticket_values, join_legs_tickets
+from roteiro.sinks.files import commit_parts, commit_version, current_version, path_exists, read_current
+from roteiro.sinks.typed import TRIP_BUCKETS, buckets_of, trip_bucket
+
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -82,33 +85,46 @@ def maintain(spark: SparkSession, result: DataFrame, table: str, checkpoint: str
     Each micro-batch emits the complete result, committed as a new version; a replayed
     batch commits the same rows again.
     """
-    _run(result, lambda df, batch_id: commit_version(df, table), checkpoint, mode="complete")
+    # Every distinct row seen is kept as state: on disk, so that it may outgrow the executors' memory.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        _run(result, lambda df, batch_id: commit_version(df, table), checkpoint, mode="complete")
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def refresh_fact(spark: SparkSession, landings: dict[str, str], schemas: dict[str, StructType],
                  staged: dict[str, str], fact_table: str, checkpoints: dict[str, str],
                  files_per_batch: int | None = None) -> None:
-    """Stage each feed's new files and rebuild the fact after every micro-batch.
+    """Stage each feed's new files and refresh the fact after every micro-batch.
 
-    The fact's forward fill runs over the whole leg-then-ticket order across trips, so a
-    late row can change rows after it: each refresh recomputes the fact from the staged
-    feeds and commits it as a new version once every feed has rows (before that, a feed
-    with nothing staged has no folder yet and the refresh waits).
+    The fact is kept in parts by trip, beside its filled leg-ticket pairs. New trips and
+    payments change only their own trips, so only the parts with such trips are read and
+    written. The forward fill runs across trips, so new legs or tickets can change any later
+    row; they renew the pairs and all parts. The refresh waits until every feed has rows.
+    Read the fact with ``read_parts``.
     """
-    def rebuild() -> None:
-        feeds = {}
-        for name, path in staged.items():
-            try:
-                feeds[name] = spark.read.parquet(path)
-            except AnalysisException:
-                return
-        commit_version(build_fact(feeds["trecho"], feeds["passagem"], feeds["viagem"], feeds["pagamento"]), fact_table)
+    pairs_table = f"{fact_table}-pairs"
 
     def on_batch(name: str):
         def handle(df: DataFrame, batch_id: int) -> None:
             stage_batch(df, batch_id, staged[name])
-            rebuild()
+            if all(path_exists(spark, path) for path in staged.values()):
+                refresh(name, df)
         return handle
 
+    def refresh(name: str, batch: DataFrame) -> None:
+        feeds = {feed: spark.read.schema(schemas[feed]).parquet(path) for feed, path in staged.items()}
+        buckets = buckets_of(batch)
+        if name in ("trecho", "passagem") or current_version(spark, pairs_table) is None:
+            pairs = fill_ticket_values(join_legs_tickets(feeds["trecho"], feeds["passagem"]))
+            commit_version(pairs.withColumn("parte", trip_bucket()), pairs_table, partition_by=["parte"])
+            buckets = list(range(TRIP_BUCKETS))
+        affected = read_current(spark, pairs_table).where(F.col("parte").isin(buckets)).drop("parte")
+        trips, payments = (feeds[feed].where(trip_bucket().isin(buckets)) for feed in ("viagem", "pagamento"))
+        fact = fact_of_pairs(affected, trips, payments)
+        commit_parts(fact.withColumn("parte", trip_bucket()), fact_table, "parte", buckets)
+
     for name in ("viagem", "trecho", "passagem", "pagamento"):
         _run(feed_stream(spark, landings[name], schemas[name], files_per_batch), on_batch(name), checkpoints[name])

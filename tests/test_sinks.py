@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.plans.payments import conform_payments
-from roteiro.sinks.files import commit_version, publish_period, read_csv, read_current, write_csv
-from roteiro.sinks.typed import conform_fact, load_period, read_periods, upsert_by_trip
+from roteiro.sinks.files import commit_version, publish_period, read_csv, read_current, read_parts, write_csv
+from roteiro.sinks.typed import conform_fact, load_period, merge_trips, read_periods, upsert_by_trip
 
 ODD_TEXTS = ["plain", "with, comma", 'with "quotes"', "line\nbreak", "  blanks  ", "ação – “curly” é", "", None]
 
@@ -67,6 +67,17 @@ def test_upsert_replaces_whole_trips_and_is_idempotent(spark):
     assert sorted(tuple(r) for r in twice.collect()) == sorted(want, key=str)
 
 
+def test_merging_trips_rewrites_only_their_parts(spark, scratch):
+    schema, table = "id_viagem string, numero_da_proposta string, v string", f"{scratch}/trips"
+    merge_trips(table, spark.createDataFrame([(str(i), None, "old") for i in range(50)], schema))
+    before = set(read_parts(spark, table).inputFiles())
+    for _ in range(2):
+        merge_trips(table, spark.createDataFrame([("7", None, "new"), ("7", None, "new"), ("99", "p", "more")], schema))
+    rows = sorted((r.id_viagem, r.v) for r in read_parts(spark, table).collect())
+    assert rows == sorted([(str(i), "old") for i in range(50) if i != 7] + [("7", "new")] * 2 + [("99", "more")])
+    assert len(before - set(read_parts(spark, table).inputFiles())) <= 2
+
+
 def test_conform_reports_errors_and_strict_mode_fails(spark):
     row = {c: None for c in S.FACT_COLUMNS}
     row.update(id_viagem="0001", sequencia_trecho="x", origem_data="31/02/2023", valor_da_passagem="1.234,56",

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from roteiro.sinks.files import read_current
+from roteiro.plans.fact import build_fact
+from roteiro.sinks.files import read_current, read_parts
 from roteiro.streaming import feeds
 
 
@@ -41,3 +42,34 @@ def test_running_totals_count_redeliveries_once(spark, scratch):
     got = read_current(spark, f"{scratch}/totals").collect()
     assert [(r.codigo_orgao_superior, r.pagamentos, str(r.total)) for r in got] == [("10", 2, "2.50")]
     assert read_current(spark, f"{scratch}/totals").where(F.col("pagamentos") > 0).count() == 1
+
+
+def test_fact_refresh_touches_only_changed_trips(spark, sf0001, scratch):
+    names = ("viagem", "trecho", "passagem", "pagamento")
+    tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names}
+    late = [r[0] for r in tables["trecho"].select("id_viagem").distinct().orderBy("id_viagem").limit(40).collect()]
+
+    def land(name, rows, batch):
+        rows.coalesce(1).write.parquet(f"{scratch}/landing/{name}/{batch}")
+
+    def refreshed():
+        feeds.refresh_fact(spark, {n: f"{scratch}/landing/{n}" for n in names}, {n: t.schema for n, t in tables.items()},
+                           {n: f"{scratch}/staged/{n}" for n in names}, f"{scratch}/fact", {n: f"{scratch}/ckpt/{n}" for n in names})
+        got = read_parts(spark, f"{scratch}/fact")
+        so_far = {n: spark.read.parquet(f"{scratch}/staged/{n}") for n in names}
+        whole = build_fact(so_far["trecho"], so_far["passagem"], so_far["viagem"], so_far["pagamento"])
+        assert got.exceptAll(whole).count() == whole.exceptAll(got).count() == 0
+        return got.count(), set(got.inputFiles())
+
+    one = tables["pagamento"].where(F.col("id_viagem").isin(late[:1]))
+    for name in names:
+        land(name, tables[name].where(~F.col("id_viagem").isin(late)), 1)
+    _, before = refreshed()
+    land("viagem", tables["viagem"].where(F.col("id_viagem").isin(late[:1])), 2)
+    land("pagamento", one, 2)
+    _, after = refreshed()
+    assert len(before - after) <= 1
+    for name in names:
+        land(name, tables[name].where(F.col("id_viagem").isin(late[1:] if name in ("viagem", "pagamento") else late)), 3)
+    rows, _ = refreshed()
+    assert rows > 0
