@@ -86,7 +86,7 @@ class LanguageModel:
         counts = features(text)
         at = np.flatnonzero(counts)
         values = np.log1p(counts[at]) * self.idf[at]
-        return at, values / max(np.linalg.norm(values), 1e-9)
+        return at.astype(np.int32), (values / max(np.linalg.norm(values), 1e-9)).astype(np.float32)
 
     def probabilities(self, at: np.ndarray, values: np.ndarray, temperature: float) -> np.ndarray:
         scores = values @ self.weights[at] / temperature
@@ -135,8 +135,8 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     order = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("text", "lang", order.alias("_order"))
     languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
-    counted = labelled.select("text").mapInArrow(_frequencies, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n"))
-    found = {r.feature: r.n for r in counted.collect()}
+    counted = labelled.select("text").mapInArrow(_frequencies, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
+    found = dict(zip(counted["feature"].to_pylist(), counted["n"].to_pylist()))
     total = found.pop(-1, 0)
     frequencies = np.zeros(FEATURES)
     frequencies[list(found)] = list(found.values())
