@@ -219,10 +219,11 @@ def pack(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH) ->
         definition = file.read()
     numbered = docs.select("doc_id", "text", F.arrow_udf(_curve_number, "bigint")("text").alias("number"))
     along = numbered.repartitionByRange("number", "doc_id").sortWithinPartitions("number", "doc_id")
+    words = docs.sparkSession.sparkContext.broadcast(WordIds(definition))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return along.select("doc_id", "text").mapInArrow(
-        _packed(docs.sparkSession.sparkContext.broadcast(WordIds(definition)), length), f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-        "sequence_id bigint, offset bigint")
+        _packed(words, length), f"doc_id {kind}, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
+                                "sequence_id bigint, offset bigint")
 
 
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
