@@ -1,8 +1,8 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
 Every node starts labelled with itself. Each round, a node takes the smallest label among
-its own and its neighbours' (a join and a grouped minimum), then jumps to its label's
-label (a self-join), which halves path lengths; rounds stop when no label changes. Each
+its own and its neighbours' (a join and a grouped minimum), then jumps to the label that its
+label's node had, which shortens paths; rounds stop when no label changes. Each
 round's labels are checkpointed to the shared checkpoint folder, so lineage stays short
 and a lost executor recomputes one round, not the whole history.
 """
@@ -37,17 +37,13 @@ def connected_components(edges: DataFrame, order_key: Callable[[Column], Column]
     labels = nodes.select("node", labelled(F.col("node")).alias("label")).checkpoint()
 
     while True:
-        offered = links.join(labels.withColumnRenamed("node", "dst"), "dst").groupBy("src").agg(
-            F.min("label").alias("offer"))
-        taken = labels.join(offered.withColumnRenamed("src", "node"), "node", "left").select(
-            "node", F.least("label", "offer").alias("label"))
-        hop = taken.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
-        jumped = taken.join(hop, taken.label.n == hop._via, "left").select(
-            "node", F.least("label", "_via_label").alias("label")).checkpoint()
-        changed = jumped.join(labels.withColumnRenamed("label", "_old"), "node").where(
-            F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped
-        if changed == 0:
+        offered = links.join(labels.select(F.col("node").alias("dst"), "label"), "dst").groupBy("src").agg(F.min("label").alias("offer"))
+        taken = labels.select("node", F.col("label").alias("before")).join(offered.withColumnRenamed("src", "node"), "node", "left").select(
+            "node", "before", F.least("before", "offer").alias("taken"))
+        hop = labels.select(F.col("node").alias("_via"), F.col("label").alias("_via_label"))
+        labels = taken.join(hop, F.col("taken.n") == F.col("_via"), "left").select(
+            "node", "before", F.least("taken", "_via_label").alias("label")).checkpoint()
+        if labels.where("label != before").isEmpty():
             break
 
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))

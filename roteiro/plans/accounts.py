@@ -71,7 +71,9 @@ def trip_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = scrub_trips(latest_trips(spark, tables_dir)).select("*", key)
     for part in (legs, tickets, paid, payers):
         rows = rows.join(part, "k", "left")
-    count = lambda c: F.coalesce(F.col(c), F.lit(0)).alias(c)
+    def count(c: str) -> Column:
+        return F.coalesce(F.col(c), F.lit(0)).alias(c)
+
     return rows.select(*S.TRIP_KEY, "situacao", "codigo_orgao_superior", "codigo_orgao_solicitante", "cpf_viajante", "nome",
                        parse.date("periodo_data_inicio").alias("inicio"), parse.date("periodo_data_fim").alias("fim"),
                        count("trechos"), count("bilhetes"), "tarifas", count("pagamentos"), "pago", "codigo_orgao_pagador")
