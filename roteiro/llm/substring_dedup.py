@@ -189,9 +189,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
                            F.row_number().over(same.orderBy("id", "place")).alias("copy")).where("places > 1")
     anchors = stored(counted, "repeated-anchors")
 
-    # One copy stands for all places with the same surroundings when others are matched with it.
+    # One copy stands for all places with the same surroundings when others are matched with it,
+    # and one row for all copies of a text.
     sorted_ones = anchors.where("copies < places AND copy = 1").groupBy("id").agg(F.collect_list(F.struct("place", "gram")).alias("places"))
-    around = source.join(sorted_ones, "id").mapInArrow(_surroundings, "id bigint, place bigint, gram bigint, before binary, after binary")
+    around = source.dropDuplicates(["id"]).join(sorted_ones, "id").mapInArrow(_surroundings, "id bigint, place bigint, gram bigint, before binary, after binary")
     partly = around.repartition("gram").sortWithinPartitions("gram").mapInArrow(_repeats, "id bigint, start bigint, end bigint")
     wholly = anchors.where("copies > 1").select("id", F.greatest(F.col("place") - GRAM, F.lit(0)).alias("start"),
                                                 (F.col("place") + WINDOW).alias("end"))

@@ -65,6 +65,20 @@ def test_planted_passages(spark):
     assert 0 < sum(r[2] for r in want) < sum(r[1] for r in want)
 
 
+def test_copies_of_a_text_are_sorted_once(spark, monkeypatch):
+    matched = substring_dedup.matched
+
+    def watched(before, after):
+        assert len(set(zip(before, after))) == len(before)
+        return matched(before, after)
+
+    monkeypatch.setattr(substring_dedup, "matched", watched)
+    rng = random.Random(5)
+    text = lambda n: "".join(rng.choice("abcde ") for _ in range(n))
+    copied = text(1500)
+    check(spark, [(i, copied) for i in range(30)] + [(40, text(300) + copied[500:1100] + text(300)), (41, copied[:700] + "!" + copied[701:])])
+
+
 def test_odd_rows(spark):
     once = "".join(random.Random(1).choice("xyz ") for _ in range(900))
     check(spark, [(1, None), (2, ""), (3, "short"), (3, "short"), (4, "ab" * 400), (5, "q" * 400), (6, "r" * 401), (7, once), (8, once[:500]),
