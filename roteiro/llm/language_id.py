@@ -26,8 +26,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FEATURES = 1 << 15
 ORDERS = 3
 CHUNK = 1 << 20
-#: The most labelled documents, and characters of them together, that the model is fitted on.
-SAMPLE, SAMPLE_CHARACTERS = 4000, 20_000_000
+#: The most labelled documents that the model is fitted on.
+SAMPLE = 4000
 EPOCHS = 3
 ALPHA, BETA, L1, L2 = 0.5, 1.0, 0.02, 0.001
 UNKNOWN = "und"
@@ -93,11 +93,14 @@ class LanguageModel:
         powers = np.exp(scores - scores.max())
         return powers / powers.sum()
 
-    def fit(self, rows: list[tuple[bytes, str]]) -> None:
-        """FTRL-proximal updates, one document at a time; every fifth only sets the temperature."""
-        known = {name: i for i, name in enumerate(self.languages)}
-        data = [(*self.vector(text), known[lang]) for text, lang in rows]
-        held, learnt = data[::5], [d for i, d in enumerate(data) if i % 5] or data
+    def fit(self, rows: list[tuple[np.ndarray, np.ndarray, str]]) -> None:
+        """FTRL-proximal updates, one vector at a time; every fifth of a language only sets the temperature."""
+        held, learnt, seen = [], [], [0] * len(self.languages)
+        for at, values, lang in rows:
+            label = self.languages.index(lang)
+            seen[label] += 1
+            (learnt if seen[label] % 5 else held).append((at, values, label))
+        held = held or learnt
         z, n = np.zeros_like(self.weights), np.zeros_like(self.weights)
         for epoch in range(EPOCHS):
             for i in np.random.default_rng(epoch).permutation(len(learnt)):
@@ -126,27 +129,47 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2, F.lit(True))
 
 
+def _shares(counts: dict[str, int], sample: int) -> dict[str, float]:
+    """The share of each language's documents to learn from: a tenth of the sample is spread evenly."""
+    total, least = sum(counts.values()), max(1, sample // (10 * max(1, len(counts))))
+    rest = max(0, sample - least * len(counts))
+    return {lang: 1.0 if total <= sample else min(1.0, least / n + rest / total) for lang, n in counts.items()}
+
+
+def _vectors(model: LanguageModel):
+    """Task: the vector of each text, whose size is bounded however long the text is."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches):
+            found = [model.vector(text) for text in texts(batch)]
+            yield pa.RecordBatch.from_arrays([*batch.select(["lang", "rank", "_order"]).columns, *(
+                pa.array([v[i].tobytes() for v in found], pa.binary()) for i in range(2))], ["lang", "rank", "_order", "at", "weights"])
+    return run
+
+
 def train(docs: DataFrame, sample: int = SAMPLE) -> LanguageModel:
     """A model of the languages in column ``lang``, from documents that are not held out.
 
     Document frequencies cover all of those documents. The weights are fitted on at most
-    ``sample`` of them, those with the smallest hashes of id and text.
+    ``sample`` of them, of any length, drawn by hashes of id and text. Rare languages have a
+    larger share of theirs drawn, or all.
     """
     order = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1)
     labelled = docs.where(F.col("lang").isNotNull() & ~held_out(F.col("doc_id"))).select("text", "lang", order.alias("_order"))
-    languages = sorted(r[0] for r in labelled.select("lang").distinct().collect())
+    counts = dict(sorted(tuple(r) for r in labelled.groupBy("lang").count().collect()))
     counted = labelled.select("text").mapInArrow(_frequencies, "feature bigint, n bigint").groupBy("feature").agg(F.sum("n").alias("n")).toArrow()
     found = dict(zip(counted["feature"].to_pylist(), counted["n"].to_pylist()))
     total = found.pop(-1, 0)
     frequencies = np.zeros(FEATURES)
     frequencies[list(found)] = list(found.values())
-    model = LanguageModel(languages, np.log((1 + total) / (1 + frequencies)) + 1)
+    model = LanguageModel(list(counts), np.log((1 + total) / (1 + frequencies)) + 1)
     if total:
+        shares = F.create_map(*[F.lit(x) for pair in _shares(counts, sample).items() for x in pair])[F.col("lang")]
+        rank = F.when(shares == 1, 0.0).otherwise(F.col("_order") / float(1 << 63) / shares)
         # Hashes are evenly spread, so this bound leaves about half as many rows again as are needed.
-        bound = min(3 * sample * (1 << 62) // total, (1 << 63) - 1)
-        short = labelled.where((F.length("text") <= SAMPLE_CHARACTERS // sample) & (F.col("_order") <= bound))
-        picked = short.orderBy("_order").limit(sample).collect()
-        model.fit([(r.text.encode(), r.lang) for r in picked])
+        near = labelled.where(F.col("text").isNotNull()).select("text", "lang", "_order", rank.alias("rank")).where("rank <= 1.5")
+        drawn = near.mapInArrow(_vectors(model), "lang string, rank double, _order bigint, at binary, weights binary")
+        picked = drawn.orderBy("rank", "_order").limit(sample).collect()
+        model.fit([(np.frombuffer(r["at"], np.int32), np.frombuffer(r["weights"], np.float32), r["lang"]) for r in picked])
     return model
 
 

@@ -44,6 +44,16 @@ def test_odd_rows(spark):
     assert {r.doc_id for r in language_id.in_known_language(docs).collect()}.isdisjoint({4, 5, 6})
 
 
+def test_rare_languages_and_long_documents_are_learnt(spark):
+    ids = [i for i in range(2000) if zlib.crc32(str(i).encode()) % 4 != 2]
+    rows = [(i, f"the cat{i} and the dog" if i % 2 else f"der Hund{i} und die Katze", "en" if i % 2 else "de", None, None) for i in ids[8:]]
+    rows += [(i, f"où est-il ? le chien{i} est ici avec elle. " * 200, "fr", None, None) for i in ids[:8]]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    for sample in (language_id.SAMPLE, 100):
+        model = language_id.train(docs, sample)
+        assert [model.predict(t.encode())[0] for t in ("le chien est avec elle ici", "the dog and the cat", "die Katze und der Hund")] == ["fr", "en", "de"]
+
+
 def test_tables_without_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None, None, None)], SCHEMA)
     assert [tuple(r)[2:] for r in language_id.identify(docs, language_id.train(docs)).collect()] == [("und", 0.0)]
