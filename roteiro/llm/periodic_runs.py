@@ -5,7 +5,7 @@ letters compared one way or the other. So each place proposes two roots, and how
 period holds to both sides is the longest common extension of two places, which suffix trees of
 the text and of its reversal give in constant time.
 
-A long enough run consists of words whose next three follow them elsewhere in the text too. Only
+A long enough run consists of words whose next three follow them again one period away. Only
 stretches of such words get suffix trees, and prose has few.
 """
 
@@ -33,22 +33,37 @@ RUNS = "array<struct<start:bigint,length:bigint,period:bigint>>"
 
 
 def recurring_stretches(words: np.ndarray) -> list[tuple[int, int]]:
-    """The stretches (start, end) in which every ``GRAM`` neighbouring words stand elsewhere in the text too."""
+    """The stretches (start, end) in which every ``GRAM`` neighbouring words soon stand there again, or just did.
+
+    Soon is within one period, so within a ``LEAST_PERIODS``-th of the stretch. Leaving words out
+    shortens stretches, which may leave out more.
+    """
     found = grams(words, GRAM)
     if not len(found):
         return []
-    _, number, counts = np.unique(found, return_inverse=True, return_counts=True)
-    edges = np.flatnonzero(np.diff(np.r_[False, counts[number] > 1, False]))
-    return [(int(a), int(b) + GRAM - 1) for a, b in zip(edges[::2], edges[1::2])]
+    order = np.argsort(found, kind="stable")
+    same = found[order[1:]] == found[order[:-1]]
+    gap = np.where(same, np.diff(order), len(words))
+    nearest = np.empty(len(found), np.int64)
+    nearest[order] = np.minimum(np.r_[gap, len(words)], np.r_[len(words), gap])
+    kept = nearest * LEAST_PERIODS <= len(words)
+    while True:
+        edges = np.flatnonzero(np.diff(np.concatenate([[False], kept, [False]])))
+        starts, lengths = edges[::2], edges[1::2] - edges[::2] + GRAM - 1
+        room = np.zeros(len(found), np.int64)
+        room[kept] = np.repeat(lengths, lengths - GRAM + 1)
+        fewer = kept & (nearest * LEAST_PERIODS <= room) & (room >= LEAST_WORDS)
+        if (fewer == kept).all():
+            return list(zip(starts.tolist(), (starts + lengths).tolist()))
+        kept = fewer
 
 
 def periodic_runs(words: np.ndarray) -> np.ndarray:
     """Rows (start, length, period) of the runs of one sequence, by start, then period."""
     out = [np.zeros((0, 3), np.int64)]
     for begin, end in recurring_stretches(words):
-        if end - begin >= LEAST_WORDS:
-            found = _runs(np.unique(words[begin:end], return_inverse=True)[1] + 1)
-            out.append(found + [begin, 0, 0])
+        found = _runs(np.unique(words[begin:end], return_inverse=True)[1] + 1)
+        out.append(found + [begin, 0, 0])
     found = np.concatenate(out)
     return found[np.lexsort((found[:, 2], found[:, 0]))]
 
@@ -63,7 +78,9 @@ def _runs(letters: np.ndarray) -> np.ndarray:
     after = onwards.extension(place, place + period)
     before = backwards.extension(size - place, size - place - period)
     runs = np.stack([place - before, before + period + after, period], axis=1)
-    return np.unique(runs[runs[:, 1] >= np.maximum(LEAST_WORDS, LEAST_PERIODS * runs[:, 2])], axis=0)
+    runs = np.unique(runs[runs[:, 1] >= np.maximum(LEAST_WORDS, LEAST_PERIODS * runs[:, 2])], axis=0)
+    # At the end of the text, multiples of a period are proposed too; the smallest comes first.
+    return runs[np.diff(runs[:, :2], axis=0, prepend=-1).any(axis=1)]
 
 
 def _repeated(size: int, runs: np.ndarray) -> np.ndarray:

@@ -23,7 +23,7 @@ class SuffixTree:
         self.size = len(letters)
         self.width = int(letters.max(initial=0)) + 1
         self._build([*letters.tolist(), 0])  # 0 ends the sequence and is found nowhere else
-        self.rank, turns = self._tour(np.arange(self.width))
+        self.rank, turns = self._tour()
         self.minima = [turns]
         while 2 << len(self.minima) - 1 <= len(turns):
             last, step = self.minima[-1], 1 << len(self.minima) - 1
@@ -80,26 +80,27 @@ class SuffixTree:
         self.parents, self.letters = keys // width, keys % width
         self.children = np.fromiter(edges.values(), np.int64, len(edges))
 
-    def _tour(self, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each suffix's rank, and the depth of every turn; ``order`` ranks the letters."""
-        # The last child goes on the stack first.
-        sort = np.lexsort((-order[self.letters], self.parents))
-        parents, children = self.parents[sort], self.children[sort].tolist()
-        begins = np.searchsorted(parents, np.arange(len(self.spans) + 1)).tolist()
-        first = np.r_[parents[1:] != parents[:-1], True].tolist()
-        spans = self.spans.tolist()
-        suffixes, turns = [], []
-        todo = [(at, 0) for at in range(begins[0], begins[1])]
+    def _tour(self) -> tuple[np.ndarray, np.ndarray]:
+        """Each suffix's rank, and the depth of every turn."""
+        sort = np.lexsort((-self.letters, self.parents))  # the last child goes on the stack first
+        above, children = self.parents[sort], self.children[sort]
+        begins = np.searchsorted(above, np.arange(len(self.spans) + 1)).tolist()
+        first = np.concatenate([above[1:] != above[:-1], [True]]).tolist()
+        spans, above, children = self.spans[children].tolist(), above.tolist(), children.tolist()
+        depths, suffixes, turns = [0] * len(self.spans), [], []
+        todo = list(range(begins[0], begins[1]))
         while todo:
-            at, above = todo.pop()
+            at = todo.pop()
+            depth = depths[above[at]]
             if not first[at]:
-                turns.append(above)
+                turns.append(depth)
             child = children[at]
-            depth = above + spans[child]
-            if begins[child] == begins[child + 1]:
-                suffixes.append(depth)
+            begin, end = begins[child], begins[child + 1]
+            if begin == end:
+                suffixes.append(depth + spans[at])
             else:
-                todo += [(below, depth) for below in range(begins[child], begins[child + 1])]
+                depths[child] = depth + spans[at]
+                todo.extend(range(begin, end))
         rank = np.empty(self.size + 1, np.int64)
         rank[self.size + 1 - np.array(suffixes)] = np.arange(self.size + 1)
         return rank, np.array(turns, np.int32)
@@ -119,10 +120,10 @@ class SuffixTree:
     def lyndon_lengths(self, reverse: bool) -> np.ndarray:
         """The longest Lyndon word from each place on: it ends before the next smaller suffix.
 
-        With ``reverse``, letters compare the other way round; the end stays the smallest.
+        With ``reverse``, letters compare the other way round, the end of the sequence included.
         """
-        order = np.r_[0, np.arange(self.width - 1, 0, -1)]
-        rank = (self._tour(order)[0] if reverse else self.rank).tolist()
+        rank = (self.size - self.rank if reverse else self.rank).tolist()
+        rank[-1] = -1
         following, stack = [0] * self.size, [self.size]
         for at in range(self.size - 1, -1, -1):
             mine = rank[at]
