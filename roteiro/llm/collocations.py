@@ -1,9 +1,10 @@
 """Phrases that occur more often than their parts suggest, mined by dynamic itemset counting.
 
-The corpus lies in shards that are scanned in turn, round after round. Phrases of all lengths are
-counted at the same time: a phrase joins in at the first shard after both of its shorter parts,
-without its last and without its first word, have reached the threshold, and drops out when it has
-seen every shard once. So most long phrases are counted in the same scans as short ones.
+Words are counted while the corpus is written as shards of word hashes. The shards are then
+scanned in turn, round after round, and phrases of all lengths are counted at the same time: a
+phrase joins in at the first shard after both of its shorter parts, without its last and without
+its first word, have reached the threshold, and drops out when it has seen every shard once. So
+most long phrases are counted in the same scans as short ones.
 
 Which parts have reached it, and when, is a table of ``SLOTS`` bytes, one for the hash of each
 part. Parts that share a byte only make some phrase start earlier than it must. Each phrase still
@@ -14,6 +15,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +23,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roteiro.llm.words import BLANK_SEPARATED, WordHashes, mixed, slices, texts
+from roteiro.llm.words import BLANK_SEPARATED, WordHashes, lists, mixed, slices, texts
 from roteiro.session import new_work_dir, stored
 from roteiro.sources.tables import read_table
 
@@ -41,46 +43,60 @@ PIECES = bytes(ord(".") if c in BREAKS else BLANK_SEPARATED[c] for c in range(25
 ROWS = 1024
 
 
+def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Task: each text as hashes of its words, with 0 where a piece ends; and how often some texts use each word."""
+    known, names = WordHashes(), ["words", "lang", "word", "part", "n"]
+    kinds = [pa.list_(pa.int64()), pa.string(), pa.string(), pa.int64(), pa.int64()]
+    stop = np.uint64(known[b"."])
+    for batch in slices(batches, ROWS):
+        langs, words, sizes = batch.column("lang").cast(pa.binary()).to_pylist(), [], []
+        for text in texts(batch):
+            found = (text or b"").translate(PIECES).replace(b".", b" . ").split()
+            words += found
+            sizes.append(len(found))
+        hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
+        of_text = np.repeat(np.arange(len(sizes)), sizes)
+        part = mixed(hashes + np.array([known[lang] for lang in langs], np.uint64)[of_text] * np.uint64(3))
+        part[hashes == stop] = 0
+        yield pa.RecordBatch.from_arrays([lists(np.split(part, np.cumsum(sizes)[:-1]), pa.int64()), *(pa.nulls(len(sizes), k) for k in kinds[1:])], names)
+        different, first, times = np.unique(part, return_index=True, return_counts=True)
+        different, first, times = (c[different != 0] for c in (different, first, times))
+        yield pa.RecordBatch.from_arrays(
+            [pa.nulls(len(first), kinds[0]), pa.array([langs[i] for i in of_text[first]], pa.binary()).cast(pa.string()),
+             pa.array([words[i] for i in first.tolist()], pa.binary()).cast(pa.string()), pa.array(different.view(np.int64)), pa.array(times)], names)
+
+
 def _counted(begun: np.ndarray, step: int, shards: int, longest: int):
     """Task: occurrences of the phrases that are counted in this step, added up over some texts."""
     def begins(part: np.ndarray) -> np.ndarray:
-        return begun[(part % np.uint64(SLOTS)).astype(np.int64)]
+        return begun[(part & np.uint64(SLOTS - 1)).astype(np.int64)]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        stop = known[b"."]
         for batch in slices(batches, ROWS):
-            langs, words, sizes = batch.column("lang").cast(pa.binary()).to_pylist(), [], []
-            for text in texts(batch):
-                found = (text or b"").translate(PIECES).replace(b".", b" . ").split()
-                found.append(b".")
-                words += found
-                sizes.append(len(found))
-            hashes = np.fromiter(map(known.__getitem__, words), np.uint64, len(words))
-            of_text = np.repeat(np.arange(len(sizes)), sizes)
-            inside = hashes != np.uint64(stop)
-            part = mixed(hashes + np.array([known[lang] for lang in langs], np.uint64)[of_text] * np.uint64(3))
-            start = np.zeros(len(words), np.int64)
-            for size in range(1, longest + 1):
-                if size > 1:
-                    start = np.maximum(begins(part[:-1]), begins(part[1:])).astype(np.int64)
-                    inside = inside[:-1] & inside[size - 1:] if size == 2 else inside[:-1] & inside[1:]
-                    part = mixed(part[:-1] * np.uint64(0x9E3779B97F4A7C15) + part[1:])
-                counted = np.flatnonzero(inside & (start <= step) & (step < start + shards))
-                _, first, times = np.unique(part[counted], return_index=True, return_counts=True)
+            found = [np.append(one.values.to_numpy(), 0) for one in batch.column("words")]
+            part = np.concatenate(found).view(np.uint64)
+            inside = part != 0
+            for size in range(2, longest + 1):
+                start = np.maximum(begins(part[:-1]), begins(part[1:]))
+                inside = inside[:-1] & inside[1:]
+                head, tail = part[:-1], part[1:]
+                part = mixed(head * np.uint64(0x9E3779B97F4A7C15) + tail)
+                counted = np.flatnonzero(inside & (start <= step) & (step < start.astype(np.int64) + shards))
+                different, first, times = np.unique(part[counted], return_index=True, return_counts=True)
                 at = counted[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([langs[i] for i in of_text[at]], pa.binary()).cast(pa.string()), pa.array(np.full(len(at), size, np.int32)),
-                     pa.array([b" ".join(words[i:i + size]) for i in at.tolist()], pa.binary()).cast(pa.string()),
-                     pa.array(part[at].view(np.int64)), pa.array(start[at].astype(np.int32)), pa.array(times)],
-                    ["lang", "size", "phrase", "part", "start", "n"])
+                    [pa.array(np.full(len(at), size, np.int8)), pa.array(different.view(np.int64)), pa.array(head[at].view(np.int64)),
+                     pa.array(tail[at].view(np.int64)), pa.array(start[at].astype(np.int8)), pa.array(times)],
+                    ["size", "part", "head", "tail", "start", "n"])
+                if not inside.any():
+                    break
     return run
 
 
-def _reached(counts: DataFrame, least: int, longest: int) -> np.ndarray:
+def _reached(counts: DataFrame, least: int) -> np.ndarray:
     """The slots of all parts that have reached the threshold, as ``SLOTS`` truth values."""
     slot = F.col("part").bitwiseAND(F.lit(SLOTS - 1))
-    words = counts.where((F.col("n") >= least) & (F.col("size") < longest)).groupBy(F.shiftright(slot, 6).alias("at")).agg(
+    words = counts.where(F.col("n") >= least).groupBy(F.shiftright(slot, 6).alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, cast(part & 63 as int))")).alias("bits")).toArrow()
     bits = np.zeros(SLOTS // 64, np.uint64)
     bits[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
@@ -93,30 +109,37 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
     Returns ``lang, size, phrase, n`` and ``lang, n``. ``docs`` needs ``lang`` (null: ``und``) and ``text``.
     """
     spark = docs.sparkSession
-    path = new_work_dir(spark, "shards")
-    shard = F.pmod(F.xxhash64("text", F.monotonically_increasing_id()), F.lit(shards)).alias("shard")
-    docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text", shard).write.partitionBy("shard").parquet(path)
-    texts_of = spark.read.schema("lang string, text string, shard int").parquet(path)
-
-    begun = np.full(SLOTS, NEVER, np.uint8)
-    step, last, counting, done = 0, 0, None, []
+    path, columns = new_work_dir(spark, "shards"), "words array<bigint>, lang string, word string, part bigint, n bigint"
+    hashed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_hashed, columns)
+    shard = F.when(F.col("words").isNull(), shards).otherwise(F.pmod(F.monotonically_increasing_id(), F.lit(shards))).cast("int")
+    hashed.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
+    written = spark.read.schema(f"{columns}, shard int").parquet(path)
+    words = stored(written.where(F.col("shard") == shards).groupBy("lang", "word", "part").agg(F.sum("n").alias("n")), "word-counts")
+
+    begun = np.where(_reached(words, least), 0, NEVER).astype(np.uint8)
+    step, last, counting, complete = 0, 0, None, []
     while step < last + shards:
-        new = texts_of.where(F.col("shard") == step % shards).select("lang", "text").mapInArrow(
-            _counted(begun, step, shards, longest), "lang string, size int, phrase string, part bigint, start int, n bigint")
+        new = written.where(F.col("shard") == step % shards).select("words").mapInArrow(
+            _counted(begun, step, shards, longest), "size tinyint, part bigint, head bigint, tail bigint, start tinyint, n bigint")
         rows = new if counting is None else counting.unionByName(new)
-        counts = stored(rows.groupBy("lang", "size", "phrase", "part", "start").agg(F.sum("n").alias("n")), "phrase-counts")
-        first = _reached(counts, least, longest) & (begun == NEVER)
+        counts = stored(rows.groupBy("size", "part", "head", "tail", "start").agg(F.sum("n").alias("n")), "phrase-counts")
         step += 1
+        first = _reached(counts.where(F.col("size") < longest), least) & (begun == NEVER)
         if first.any():
             begun[first] = last = step
-        complete = F.col("start") + shards <= step
-        done.append(counts.where(complete))
-        counting = counts.where(~complete)
-    complete = done[0]
-    for more in done[1:]:
-        complete = complete.unionByName(more)
-    totals = complete.where("size = 1").groupBy("lang").agg(F.sum("n").alias("n"))
-    return complete.where(F.col("n") >= least).select("lang", "size", "phrase", "n"), totals
+        seen_all = F.col("start") + shards <= step
+        complete.append(counts.where(seen_all & (F.col("n") >= least)).drop("start"))
+        counting = counts.where(~seen_all)
+
+    # Every part of a frequent phrase is frequent too, so phrases are spelt out from shorter ones.
+    frequent = stored(reduce(DataFrame.unionByName, complete), "frequent-phrases")
+    spelt = [words.where(F.col("n") >= least).select("lang", F.lit(1).alias("size"), F.col("word").alias("phrase"), "n", "part")]
+    for size in range(2, longest + 1):
+        heads = spelt[-1].select("lang", F.col("part").alias("head"), F.col("phrase").alias("first"))
+        tails = spelt[-1].select(F.col("part").alias("tail"), F.substring_index("phrase", " ", -1).alias("last"))
+        spelt.append(stored(frequent.where(F.col("size") == size).join(heads, "head").join(tails, "tail").select(
+            "lang", F.lit(size).alias("size"), F.concat_ws(" ", "first", "last").alias("phrase"), "n", "part"), "phrases"))
+    return reduce(DataFrame.unionByName, spelt).drop("part"), words.groupBy("lang").agg(F.sum("n").alias("n"))
 
 
 def _exact(number: Column) -> Column:
@@ -142,8 +165,7 @@ def collocations(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, to
     language) and ``score``. Null texts count as empty, a null language as ``und``, repeated rows
     as often as they stand there; other columns than ``lang`` and ``text`` are ignored.
     """
-    found, totals = phrase_counts(docs, least, longest, shards)
-    counts = stored(found, "phrases")
+    counts, totals = phrase_counts(docs, least, longest, shards)
     phrases = counts.where("size > 1").withColumnRenamed("n", "a")
     parts = counts.where(F.col("size") < longest)
 
