@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,10 @@ RECOMMENDED_CONF = {
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
+#: Folders that this run has made and not deleted yet, and which of them hold a stored table.
+_made: set[str] = set()
+_stored: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply the recommended runtime settings to an existing session."""
@@ -48,15 +53,44 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of job ``name``."""
-    return f"{shared_dir(spark)}/roteiro/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{shared_dir(spark)}/roteiro/{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def stored(df: DataFrame, name: str, parts: tuple[str, ...] = ()) -> DataFrame:
     """``df`` written as Parquet below the shared folder and read again.
 
     Later steps then start from files that every executor can reach, and Spark plans them
-    with the table's real size.
+    with the table's real size. Filters on the columns ``parts`` skip files. ``discard`` removes
+    the files early, ``discard_work`` in the end.
     """
     path = new_work_dir(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    df.write.partitionBy(*parts).parquet(path)
+    read = df.sparkSession.read.schema(df.schema).parquet(path)
+    _stored[read] = path
+    return read
+
+
+def _delete(spark: SparkSession, path: str) -> None:
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    _made.discard(path)
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete the files of tables that ``stored`` returned, once no result reads them any more."""
+    for table in tables:
+        _delete(table.sparkSession, _stored.pop(table))
+
+
+def discard_work(spark: SparkSession) -> int:
+    """Delete all folders that this run made below the shared folder; returns how many there were.
+
+    Call it when the results have been used or written elsewhere: those of most jobs are read
+    from these folders. Folders of other runs, and those that a caller named, stay.
+    """
+    paths = sorted(_made)
+    for path in paths:
+        _delete(spark, path)
+    return len(paths)

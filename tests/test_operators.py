@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime
 import math
+import os
 import random
+from urllib.parse import urlparse
 
 from pyspark.sql import functions as F
 
+from roteiro import session
 from roteiro.operators.chains import chain_trips
 from roteiro.operators.components import connected_components
 from roteiro.operators.fill import forward_fill, line_buckets
@@ -168,3 +171,18 @@ def test_first_row_does_not_depend_on_partitioning(spark):
     results = [sorted((tuple(r) for r in first_by(df.repartition(n), ["id", "prop"]).collect()), key=repr)
                for n in (1, 5, 17)]
     assert results[0] == results[1] == results[2]
+
+
+def test_work_folders_are_deleted_on_request(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "_made", set())  # other tests may still read their folders
+    first, second = (session.stored(spark.range(n), "numbers") for n in (3, 4))
+    kept = f"{scratch}/kept"
+    second.write.parquet(kept)
+    folders = [os.path.dirname(urlparse(t.inputFiles()[0]).path) for t in (first, second)]
+    session.discard(first)
+    assert [os.path.exists(f) for f in folders] == [False, True]
+    assert second.count() == 4
+    session.discard_work(spark)
+    assert not os.path.exists(folders[1])
+    assert spark.read.parquet(kept).count() == 4
+    assert session.discard_work(spark) == 0
