@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roteiro.llm.words import BLANK_SEPARATED, WordHashes, lists, mixed, slices, texts
-from roteiro.session import new_work_dir, stored
+from roteiro.session import discard, stored
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -66,6 +66,26 @@ def _hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
              pa.array([words[i] for i in first.tolist()], pa.binary()).cast(pa.string()), pa.array(different.view(np.int64)), pa.array(times)], names)
 
 
+def _joined(part: np.ndarray) -> np.ndarray:
+    """The hash of each phrase from those of its two parts that are one word shorter."""
+    return mixed(part[:-1] * np.uint64(0x9E3779B97F4A7C15) + part[1:])
+
+
+def _parted(frequent: np.ndarray, longest: int):
+    """Task: the two parts of each phrase whose slot is among the ``frequent`` ones."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, ROWS):
+            part = np.concatenate([np.append(one.values.to_numpy(), 0) for one in batch.column("words")]).view(np.uint64)
+            inside = part != 0
+            for _ in range(2, longest + 1):
+                inside, shorter, part = inside[:-1] & inside[1:], part, _joined(part)
+                found = np.flatnonzero(inside & frequent[(part & np.uint64(SLOTS - 1)).astype(np.int64)])
+                different, first = np.unique(part[found], return_index=True)
+                at = found[first]
+                yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (different, shorter[at], shorter[at + 1])], ["part", "head", "tail"])
+    return run
+
+
 def _counted(begun: np.ndarray, step: int, shards: int, longest: int):
     """Task: occurrences of the phrases that are counted in this step, added up over some texts."""
     def begins(part: np.ndarray) -> np.ndarray:
@@ -79,15 +99,12 @@ def _counted(begun: np.ndarray, step: int, shards: int, longest: int):
             for size in range(2, longest + 1):
                 start = np.maximum(begins(part[:-1]), begins(part[1:]))
                 inside = inside[:-1] & inside[1:]
-                head, tail = part[:-1], part[1:]
-                part = mixed(head * np.uint64(0x9E3779B97F4A7C15) + tail)
+                part = _joined(part)
                 counted = np.flatnonzero(inside & (start <= step) & (step < start.astype(np.int64) + shards))
                 different, first, times = np.unique(part[counted], return_index=True, return_counts=True)
-                at = counted[first]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(at), size, np.int8)), pa.array(different.view(np.int64)), pa.array(head[at].view(np.int64)),
-                     pa.array(tail[at].view(np.int64)), pa.array(start[at].astype(np.int8)), pa.array(times)],
-                    ["size", "part", "head", "tail", "start", "n"])
+                    [pa.array(np.full(len(first), size, np.int8)), pa.array(different.view(np.int64)),
+                     pa.array(start[counted[first]].astype(np.int8)), pa.array(times)], ["size", "part", "start", "n"])
                 if not inside.any():
                     break
     return run
@@ -108,31 +125,36 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
 
     Returns ``lang, size, phrase, n`` and ``lang, n``. ``docs`` needs ``lang`` (null: ``und``) and ``text``.
     """
-    spark = docs.sparkSession
-    path, columns = new_work_dir(spark, "shards"), "words array<bigint>, lang string, word string, part bigint, n bigint"
-    hashed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(_hashed, columns)
+    hashed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
+        _hashed, "words array<bigint>, lang string, word string, part bigint, n bigint")
     shard = F.when(F.col("words").isNull(), shards).otherwise(F.pmod(F.monotonically_increasing_id(), F.lit(shards))).cast("int")
-    hashed.withColumn("shard", shard).write.partitionBy("shard").parquet(path)
-    written = spark.read.schema(f"{columns}, shard int").parquet(path)
+    written = stored(hashed.withColumn("shard", shard), "shards", ("shard",))
     words = stored(written.where(F.col("shard") == shards).groupBy("lang", "word", "part").agg(F.sum("n").alias("n")), "word-counts")
 
     begun = np.where(_reached(words, least), 0, NEVER).astype(np.uint8)
-    step, last, counting, complete = 0, 0, None, []
+    step, last, before, counting, complete = 0, 0, None, None, []
     while step < last + shards:
         new = written.where(F.col("shard") == step % shards).select("words").mapInArrow(
-            _counted(begun, step, shards, longest), "size tinyint, part bigint, head bigint, tail bigint, start tinyint, n bigint")
+            _counted(begun, step, shards, longest), "size tinyint, part bigint, start tinyint, n bigint")
         rows = new if counting is None else counting.unionByName(new)
-        counts = stored(rows.groupBy("size", "part", "head", "tail", "start").agg(F.sum("n").alias("n")), "phrase-counts")
+        counts = stored(rows.groupBy("size", "part", "start").agg(F.sum("n").alias("n")), "phrase-counts")
         step += 1
         first = _reached(counts.where(F.col("size") < longest), least) & (begun == NEVER)
         if first.any():
             begun[first] = last = step
         seen_all = F.col("start") + shards <= step
-        complete.append(counts.where(seen_all & (F.col("n") >= least)).drop("start"))
-        counting = counts.where(~seen_all)
+        complete.append(stored(counts.where(seen_all & (F.col("n") >= least)).drop("start"), "frequent-phrases"))
+        if before is not None:
+            discard(before)
+        before, counting = counts, counts.where(~seen_all)
+    discard(before)
 
     # Every part of a frequent phrase is frequent too, so phrases are spelt out from shorter ones.
-    frequent = stored(reduce(DataFrame.unionByName, complete), "frequent-phrases")
+    found = reduce(DataFrame.unionByName, complete)
+    parts = written.where(F.col("shard") < shards).select("words").mapInArrow(
+        _parted(_reached(found, least), longest), "part bigint, head bigint, tail bigint").groupBy("part").agg(F.first(F.struct("head", "tail")).alias("at"))
+    frequent = stored(found.join(parts, "part").select("size", "part", "n", "at.*"), "spelt-phrases")
+    discard(written, *complete)
     spelt = [words.where(F.col("n") >= least).select("lang", F.lit(1).alias("size"), F.col("word").alias("phrase"), "n", "part")]
     for size in range(2, longest + 1):
         heads = spelt[-1].select("lang", F.col("part").alias("head"), F.col("phrase").alias("first"))
