@@ -31,7 +31,7 @@ CLASSES = (
 )
 #: UUIDs, subresource checksums, and readable names joined by dashes, underscores or slashes.
 ALLOWED = (r"^[0-9a-fA-F]{8}-([0-9a-fA-F]{4}-){3}[0-9a-fA-F]{12}$|^sha(256|384|512)-"
-           r"|^/?([A-Za-z]+|[0-9]+)([-_/]+([A-Za-z]+|[0-9]+))+/?$")
+           r"|^/?(?>[A-Za-z]+|[0-9]+)([-_/]++(?>[A-Za-z]+|[0-9]+))++/?$")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -75,9 +75,10 @@ def _most_entropy(found: Column, alphabet: str) -> Column:
         return F.struct(F.when(went > 0, shifted(counts, went, -1)).otherwise(counts).alias("counts"), left.alias("sum"),
                         F.when(full, F.least(state["least"], left)).otherwise(state["least"]).alias("least"))
 
-    moves = F.transform(letters, lambda ch, i: F.struct(
-        ch.alias("came"), F.when(i >= WINDOW, F.get(letters, i - WINDOW)).otherwise(0).alias("went"),
-        (i >= WINDOW - 1).alias("full")))
+    # As a variable of an outer function the letters are computed once, not once a position.
+    moves = F.get(F.transform(F.array(letters), lambda known: F.transform(known, lambda ch, i: F.struct(
+        ch.alias("came"), F.when(i >= WINDOW, F.get(known, i - WINDOW)).otherwise(0).alias("went"),
+        (i >= WINDOW - 1).alias("full")))), F.lit(0))
     return F.lit(math.log2(WINDOW)) - F.aggregate(moves, empty, step)["least"] / WINDOW
 
 
