@@ -8,6 +8,8 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roteiro.sinks.files import delete_folder
+
 # Settings the jobs are written for: adaptive execution re-plans joins and shuffle sizes at
 # run time, splits skewed join partitions, and keeps times in UTC.
 RECOMMENDED_CONF = {
@@ -73,8 +75,7 @@ def stored(df: DataFrame, name: str, parts: tuple[str, ...] = ()) -> DataFrame:
 
 
 def _delete(spark: SparkSession, path: str) -> None:
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    delete_folder(spark, path)
     _made.discard(path)
 
 

@@ -36,6 +36,12 @@ def folders(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath()) for s in fs.listStatus(p) if s.isDirectory()) if fs.exists(p) else []
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller knows to have made itself."""
+    fs, p, _ = _fs(spark, path)
+    fs.delete(p, True)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file through the Hadoop file system of ``path``."""
     fs, p, _ = _fs(spark, path)
@@ -79,11 +85,11 @@ def commit_version(df: DataFrame, base: str, partition_by: list[str] | None = No
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(target)
-    _point(spark, base, name)
+    point(spark, base, name)
     return target
 
 
-def _point(spark: SparkSession, base: str, text: str) -> None:
+def point(spark: SparkSession, base: str, text: str) -> None:
     """Replace the pointer of a versioned table at once."""
     name = uuid.uuid4().hex
     staged = f"{base.rstrip('/')}/.{POINTER}-{name}"
@@ -114,7 +120,7 @@ def commit_parts(df: DataFrame, base: str, part: str, values: Iterable) -> None:
     df.write.partitionBy(part).parquet(target)
     written = {folder.rsplit("=", 1)[1]: f"{name}/{folder.rsplit('/', 1)[1]}" for folder in folders(spark, target) if "=" in folder}
     kept = {value: folder for value, folder in _parts(spark, base).items() if value not in set(map(str, values))}
-    _point(spark, base, json.dumps(kept | written))
+    point(spark, base, json.dumps(kept | written))
 
 
 def read_parts(spark: SparkSession, base: str, values: Iterable | None = None) -> DataFrame | None:

@@ -46,12 +46,29 @@ def base_name(path) -> Column:
     return F.substring_index(p, "/", -1)
 
 
+def period_of(path, root: str = "portal") -> Column:
+    """The delivery month of a path ``<root>/YYYY/MM/...`` as ``YYYY-MM``; null for other paths."""
+    p = F.col(path) if isinstance(path, str) else path
+    pattern = rf"^{root}/([0-9]{{4}})/([0-9]{{2}})/"
+    return F.when(p.rlike(pattern), F.concat_ws("-", F.regexp_extract(p, pattern, 1), F.regexp_extract(p, pattern, 2)))
+
+
+def by_period(feed: DataFrame, path_col: str = "arquivo", root: str = "portal") -> DataFrame:
+    """A feed with its delivery month as column ``periodo``, the layout for tables kept by month.
+
+    Write it with ``partitionBy("periodo")``; ``in_period`` then opens only the files of its month.
+    """
+    return feed.withColumn("periodo", period_of(path_col, root))
+
+
 def in_period(df: DataFrame, year: int, month: int, path_col: str = "arquivo",
               root: str = "portal") -> DataFrame:
     """Rows whose delivered file lies under ``<root>/YYYY/MM/`` of one year and month.
 
-    The test is a prefix test on the path, which Parquet scans receive as a pushed
-    ``StringStartsWith`` filter and use to skip row groups (and which prunes folders of a
-    table laid out by path).
+    A table laid out by ``periodo`` is pruned to that month's files. Otherwise the test is a
+    prefix test on the path, which Parquet scans receive as a pushed ``StringStartsWith``
+    filter and use to skip row groups.
     """
+    if "periodo" in df.columns:
+        df = df.where(F.col("periodo") == f"{year:04d}-{month:02d}").drop("periodo")
     return df.where(F.col(path_col).startswith(f"{root}/{year:04d}/{month:02d}/"))

@@ -36,7 +36,8 @@ def feed_stream(spark: SparkSession, landing: str, schema: StructType, files_per
     return reader.parquet(landing)
 
 
-def _run(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+def run_batches(stream: DataFrame, on_batch: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append") -> None:
+    """Process what has arrived since the last run and stop; each batch goes to ``on_batch`` with its number."""
     query = (stream.writeStream.outputMode(mode).foreachBatch(on_batch)
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
@@ -51,7 +52,7 @@ def stage_batch(batch: DataFrame, batch_id: int, table: str) -> None:
 def ingest_files(spark: SparkSession, landing: str, schema: StructType, table: str, checkpoint: str,
                  files_per_batch: int | None = None) -> None:
     """Stage every landed file exactly once into ``table``, each batch under its ``lote``."""
-    _run(feed_stream(spark, landing, schema, files_per_batch),
+    run_batches(feed_stream(spark, landing, schema, files_per_batch),
          lambda df, batch_id: stage_batch(df, batch_id, table), checkpoint)
 
 
@@ -89,7 +90,7 @@ def maintain(spark: SparkSession, result: DataFrame, table: str, checkpoint: str
     before = spark.conf.get(STATE_STORE)
     spark.conf.set(STATE_STORE, ROCKSDB)
     try:
-        _run(result, lambda df, batch_id: commit_version(df, table), checkpoint, mode="complete")
+        run_batches(result, lambda df, batch_id: commit_version(df, table), checkpoint, mode="complete")
     finally:
         spark.conf.set(STATE_STORE, before)
 
@@ -127,4 +128,4 @@ def refresh_fact(spark: SparkSession, landings: dict[str, str], schemas: dict[st
         commit_parts(fact.withColumn("parte", trip_bucket()), fact_table, "parte", buckets)
 
     for name in ("viagem", "trecho", "passagem", "pagamento"):
-        _run(feed_stream(spark, landings[name], schemas[name], files_per_batch), on_batch(name), checkpoints[name])
+        run_batches(feed_stream(spark, landings[name], schemas[name], files_per_batch), on_batch(name), checkpoints[name])

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
-from roteiro.plans import fact, payments
+from roteiro.plans import fact, payments, staging
 from roteiro.plans.fact import MissingFeedError
 
 
@@ -24,6 +25,16 @@ def test_period_scan_pushes_the_period_prefix_to_the_scan(spark, sf001):
     assert "StringStartsWith(arquivo,portal/2023/07/)" in plan
 
 
+def test_tables_kept_by_month_open_only_that_months_files(spark, sf001, scratch):
+    staging.keep_by_month(spark, sf001, f"{scratch}/kept")
+    df = payments.period_scan(spark, f"{scratch}/kept", 2023, 7)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(periodo" in plan
+    files = {r[0] for r in df.select(F.col("_metadata.file_path")).distinct().collect()}
+    assert files and all("periodo=2023-07" in f for f in files)
+    assert sorted(map(str, df.collect())) == sorted(map(str, payments.period_scan(spark, sf001, 2023, 7).collect()))
+
+
 def test_scans_read_only_needed_columns(spark, sf001):
     plan = fact.first_ticket_payer(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]

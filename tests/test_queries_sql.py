@@ -66,6 +66,7 @@ PAIRS = {
     "feed_upsert": (staging.feed_upsert, staging.FEED_UPSERT_SQL),
     "csv_export": (staging.csv_export, staging.CSV_EXPORT_SQL),
     "fact_load": (staging.fact_load, staging.FACT_LOAD_SQL),
+    "version_cleanup": (staging.version_cleanup, staging.VERSION_CLEANUP_SQL),
 }
 
 

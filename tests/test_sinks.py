@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.plans.payments import conform_payments
+from roteiro.plans.staging import merge_delivery
 from roteiro.sinks.files import commit_version, publish_period, read_csv, read_current, read_parts, write_csv
+from roteiro.sinks.growing import append_version, read_version, remove_versions, versions
 from roteiro.sinks.typed import conform_fact, load_period, merge_trips, read_periods, upsert_by_trip
 
 ODD_TEXTS = ["plain", "with, comma", 'with "quotes"', "line\nbreak", "  blanks  ", "ação – “curly” é", "", None]
@@ -117,8 +119,31 @@ def test_staging_deliveries_one_by_one_equals_the_batch_form(spark, scratch):
     version = stage_deliveries(spark, f"{scratch}/snap", feed, listing, cols, mode="merge")
     again = stage_deliveries(spark, f"{scratch}/snap", feed, listing, cols, mode="merge")
     batch = sorted(tuple(r) for r in merged_snapshot(feed, listing, cols).collect())
-    assert sorted(tuple(r) for r in spark.read.parquet(version).collect()) == batch
-    assert sorted(tuple(r) for r in spark.read.parquet(again).collect()) == batch
+    assert sorted(tuple(r) for r in version.collect()) == batch
+    assert sorted(tuple(r) for r in again.collect()) == batch
     assert ("1", None, "a", "p/2023/02/y/f.csv", 5) in batch
     last = stage_deliveries(spark, f"{scratch}/replace", feed, listing, cols, mode="replace")
-    assert {r.arquivo for r in spark.read.parquet(last).collect()} == {"p/2023/01/x/f.csv"}
+    assert {r.arquivo for r in last.collect()} == {"p/2023/01/x/f.csv"}
+
+
+def test_growing_table_writes_only_new_rows_and_forgets_old_versions(spark, scratch):
+    table, schema = f"{scratch}/trips", "id string, v string, arquivo string, linha bigint"
+    folders = []
+    for month, rows in enumerate([["a", "b"], ["b", "c", "c", None], [None, "a"], ["d"]], 1):
+        delivered = spark.createDataFrame([("1", v, f"f{month}", i) for i, v in enumerate(rows)], schema)
+        for _ in range(2):  # a repeated delivery changes nothing
+            got = merge_delivery(spark, table, delivered, ["id", "v"], f"2023-{month:02d}")
+        folders.append(versions(spark, table)[-1]["folders"])
+    assert sorted((r.arquivo, r.linha, r.v) for r in got.collect()) == [
+        ("f1", 0, "a"), ("f1", 1, "b"), ("f2", 1, "c"), ("f2", 3, None), ("f4", 0, "d")]
+    assert [len(f) for f in folders] == [1, 2, 2, 3] and folders[3][:2] == folders[1]
+    assert [v["label"] for v in versions(spark, table)] == ["2023-01", "2023-02", "2023-03", "2023-04"]
+
+    gathered = append_version(spark.createDataFrame([("2", "e", "f5", 1)], schema).withColumn("_digest", F.lit(b"5")), table, "2023-05", most_folders=2)
+    assert gathered.count() == 6 and len(versions(spark, table)[-1]["folders"]) == 1
+    assert remove_versions(spark, table, before="2023-05") == []
+    assert [v["label"] for v in versions(spark, table)] == ["2023-04", "2023-05"]
+    assert [read_version(spark, table, v).count() for v in versions(spark, table)] == [5, 6]
+    remove_versions(spark, table, before="2024-01")
+    assert [v["label"] for v in versions(spark, table)] == ["2023-05"] and read_version(spark, table).count() == 6
+    assert not any(os.path.exists(f"{table}/{folder}") for folder in folders[3])

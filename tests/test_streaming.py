@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import random
+
 from pyspark.sql import functions as F
 
 from roteiro.plans.fact import build_fact
 from roteiro.sinks.files import read_current, read_parts
 from roteiro.streaming import feeds
+from roteiro.streaming.deliveries import REQUIRED, arrivals, decisions, recorded, report_overdue, watch
+from roteiro.streaming.feeds import feed_stream
 
 
 def _land(spark, rows, path):
@@ -73,3 +78,33 @@ def test_fact_refresh_touches_only_changed_trips(spark, sf0001, scratch):
         land(name, tables[name].where(F.col("id_viagem").isin(late[1:] if name in ("viagem", "pagamento") else late)), 3)
     rows, _ = refreshed()
     assert rows > 0
+
+
+def test_deliveries_are_decided_once_in_any_order(spark, scratch):
+    day = lambda n: dt.datetime(2023, 1, 1) + dt.timedelta(days=n)
+    names = list(REQUIRED)
+    files = [("p/whole", name, n, 5) for n, name in enumerate(names)]
+    files += [("p/late", name, n, 5) for name, n in zip(names, (0, 1, 2, 28))] + [("p/late", "x.txt", 0, 0)]
+    files += [("p/too_late", name, n, 5) for name, n in zip(names, (0, 1, 2, 29))]
+    files += [("p/empty", name, n, size) for name, n, size in zip(names, (0, 1, 2, 3), (5, 0, 5, 5))]
+    files += [("p/last", "leia-me.txt", 40, 1)]
+    want = {"p/whole": (True, day(3), []), "p/late": (True, day(28), []), "p/too_late": (False, day(28), names[3:]),
+            "p/empty": (False, day(28), names[1:2]), "p/last": (False, day(68), names)}
+    schema = "caminho string, modificado_em timestamp, tamanho bigint"
+    rows = [(f"{folder}/{name}", day(n), size) for folder, name, n, size in sorted(files, key=lambda f: f[2])]
+
+    landing, out = f"{scratch}/landing", f"{scratch}/out"
+    for part in (rows[:6], rows[6:12], rows[12:]):  # each run is a restart
+        spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(landing)
+        watch(feed_stream(spark, landing, spark.createDataFrame([], schema).schema, 1), out, f"{scratch}/checkpoint")
+    before = recorded(spark, out).collect()
+    assert {r.pasta for r in before} == set(want) - {"p/last"}
+    for _ in range(2):
+        report_overdue(spark, out, day(70))
+    got = recorded(spark, out).collect()
+    assert len(got) == len(want) and {r.pasta: (r.pronta, r.decidida_em, r.faltam) for r in got} == want
+
+    random.Random(1).shuffle(rows)
+    halves = arrivals(spark.createDataFrame(rows[:9], schema)).unionByName(arrivals(spark.createDataFrame(rows[5:], schema)))
+    again = decisions(halves.groupBy("pasta", "nome").agg(F.min("chegou_em").alias("chegou_em"))).collect()
+    assert {r.pasta: (r.pronta, r.decidida_em, r.faltam) for r in again} == want
