@@ -1,10 +1,12 @@
 """Command line: run the periodic refresh or one job over a folder of staged tables.
 
     spark-submit --py-files roteiro.zip -m roteiro refresh --tables <dir> --out <dir> --year 2023 --month 7
+    python -m roteiro land --archives <dir> --out <dir>
     python -m roteiro job top_countries --tables <dir> --out <dir>
 
 ``refresh`` runs the whole period (newest files, input check, staging, fact, publishing,
-typed load, reports) and prints its step summary. ``job`` runs one named job and writes
+typed load, reports) and prints its step summary. ``land`` takes downloaded ZIP archives into
+staged tables, from which ``refresh`` can start; ``--root`` then names the archives' folder. ``job`` runs one named job and writes
 its result as Parquet to ``--out``.
 """
 
@@ -16,7 +18,8 @@ from pyspark.sql import SparkSession
 
 from roteiro.plans import (archives, deliveries, fact, learning, payments, quality, refresh, reports, routes,
                            staging, texts, trips)
-from roteiro.session import configure
+from roteiro.session import configure, discard_work
+from roteiro.sources.archives import read_archives
 
 JOBS = {
     "travel_fact": fact.travel_fact,
@@ -55,6 +58,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--out", required=True)
     run.add_argument("--year", type=int, required=True)
     run.add_argument("--month", type=int, required=True)
+    run.add_argument("--root", default="portal", help="first folder of the delivered paths")
+    land = sub.add_parser("land", help="take a folder of ZIP archives into staged tables")
+    land.add_argument("--archives", required=True)
+    land.add_argument("--out", required=True)
     one = sub.add_parser("job", help="run one job and write its result as Parquet")
     one.add_argument("name", choices=sorted(JOBS))
     one.add_argument("--tables", required=True)
@@ -63,9 +70,12 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configure(SparkSession.builder.appName(f"roteiro-{args.command}").getOrCreate())
     if args.command == "refresh":
-        refresh.run_period(spark, args.tables, args.out, args.year, args.month).show(truncate=False)
+        refresh.run_period(spark, args.tables, args.out, args.year, args.month, args.root).show(truncate=False)
+    elif args.command == "land":
+        archives.stage_archives(read_archives(spark, args.archives), args.out)
     else:
         JOBS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
+    discard_work(spark)
 
 
 if __name__ == "__main__":

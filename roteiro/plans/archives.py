@@ -11,7 +11,8 @@ from roteiro import schemas as S
 from roteiro.plans.fact import build_fact
 from roteiro.plans.quality import mask_tax_id
 from roteiro.sources import archives as A
-from roteiro.session import new_work_dir, stored
+from roteiro.session import discard, new_work_dir, stored
+from roteiro.sinks.files import path_exists
 from roteiro.sources.tables import read_table
 
 
@@ -39,13 +40,15 @@ class OpenedArchives:
     """Archives opened and parsed once: ``expanded``, ``records``, ``checks`` and ``good``.
 
     ``good`` are the archives whose four feeds are all there and of the right width; others
-    are turned away whole.
+    are turned away whole. With ``mask``, travellers' tax ids are masked before records are stored.
     """
 
-    def __init__(self, archives: DataFrame):
+    def __init__(self, archives: DataFrame, mask: bool = False):
         self.expanded = stored(A.expand_all(archives), "expanded-archives")
         members = self.expanded.where("motivo IS NULL").where(F.col("membro").isin(S.REQUIRED_FILES))
-        self.records = stored(A.member_records(members), "archive-records").withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
+        records = A.member_records(members)
+        self._records = stored(_masked(records) if mask else records, "archive-records")
+        self.records = self._records.withColumn("_ok", A.width_ok(F.col("membro"), F.size("campos")))
         self.checks = stored(member_checks(archives, self.expanded, self.records), "member-checks")
         self.good = self.checks.groupBy("caminho").agg(F.bool_and("ok").alias("ok")).where("ok").select("caminho")
 
@@ -63,6 +66,10 @@ class OpenedArchives:
         return self.expanded.where("motivo IS NOT NULL").select("caminho", "membro", "motivo").unionByName(
             self.checks.where("NOT ok").select("caminho", "membro", reason.alias("motivo")))
 
+    def close(self) -> None:
+        """Delete what was stored of the archives, their unmasked content included."""
+        discard(self.expanded, self._records, self.checks)
+
     def require_feeds(self) -> None:
         """Stop when an archive lacks a feed; the error names up to twenty of them."""
         lacking = self.checks.where("NOT presente").orderBy("caminho", "membro").limit(20).collect()
@@ -70,10 +77,29 @@ class OpenedArchives:
             raise IncompleteArchiveError("feeds are missing in " + "; ".join(f"{r.caminho}: {r.membro}" for r in lacking))
 
 
-def _write_by_archive(rows: DataFrame, path: str, parts: tuple[str, ...] = ()) -> None:
-    """Write rows in a folder for each archive, replacing what it held from the same archives."""
-    rows.withColumn("pacote", F.sha2("caminho", 256)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-        *parts, "pacote").parquet(path)
+def _masked(records: DataFrame) -> DataFrame:
+    """Parsed records with the tax ids of the trips member masked."""
+    place = S.TRIP_COLUMNS.index("cpf_viajante")
+    fields = F.transform("campos", lambda field, i: F.when(i == place, F.coalesce(mask_tax_id(field), field)).otherwise(field))
+    return records.withColumn("campos", F.when(F.col("membro") == S.FEED_FILES["viagem"], fields).otherwise(F.col("campos")))
+
+
+def _write_by_archive(rows: DataFrame, path: str, archives: DataFrame, parts: tuple[str, ...] = ()) -> None:
+    """Write rows in a folder for each archive, replacing whatever the table held from ``archives``."""
+    spark, parts = rows.sparkSession, (*parts, "pacote")
+    rows = rows.withColumn("pacote", F.sha2("caminho", 256))
+    if path_exists(spark, path):
+        known = spark.read.schema(rows.schema).parquet(path)
+        again = known.select(*parts).distinct().join(archives.select(F.sha2("caminho", 256).alias("pacote")).distinct(), "pacote", "left_semi")
+        # New files replace only folders of the same name. An archive that moved to another month,
+        # or has no rows any more, leaves others behind.
+        left = stored(again.join(rows.select(*parts).distinct(), list(parts), "left_anti").select(*parts), "left-behind")
+        if not left.isEmpty():
+            kept = stored(known.join(left, list(parts), "left_anti").select(*rows.columns), "kept-rows")
+            kept.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*parts).parquet(path)
+            discard(kept)
+        discard(left)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
 def stage_archives(archives: DataFrame, out_dir: str, complete: bool = False) -> str:
@@ -84,29 +110,33 @@ def stage_archives(archives: DataFrame, out_dir: str, complete: bool = False) ->
     travellers' tax ids masked; ``arquivos`` lists their files, so the periodic run can start
     from here. ``rejeitados`` has each rejected archive, member name and feed with the reason,
     ``registros_invalidos`` the records of the wrong width. Staging an archive again replaces
-    its own rows. With ``complete``, an archive without one of the feeds fails the run, after
+    its own rows, also when it changed in another month or is rejected now. Months are in UTC. With ``complete``, an archive without one of the feeds fails the run, after
     the rejections are written.
     """
-    base, opened = out_dir.rstrip("/"), OpenedArchives(archives)
-    _write_by_archive(opened.rejections(), f"{base}/rejeitados.parquet")
-    _write_by_archive(opened.invalid(), f"{base}/registros_invalidos.parquet")
+    base, opened = out_dir.rstrip("/"), OpenedArchives(archives, mask=True)
+    _write_by_archive(opened.rejections(), f"{base}/rejeitados.parquet", archives)
+    _write_by_archive(opened.invalid(), f"{base}/registros_invalidos.parquet", archives)
     if complete:
-        opened.require_feeds()
-
-    times = archives.select("caminho", "modificado_em", F.year("modificado_em").alias("ano"), F.month("modificado_em").alias("mes"))
+        try:
+            opened.require_feeds()
+        except IncompleteArchiveError:
+            opened.close()
+            raise
+
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("modificado_em") / 86_400).cast("int"))  # in UTC, whatever the session's zone
+    times = archives.select("caminho", "modificado_em", F.year(day).alias("ano"), F.month(day).alias("mes"))
     accepted = opened.accepted().where("linha > 1").join(times, "caminho")
     for table, file_name in S.FEED_FILES.items():
         columns = [F.get("campos", F.lit(i)).alias(c) for i, c in enumerate(S.FEED_COLUMNS[table])]
         rows = accepted.where(F.col("membro") == file_name).select(
             *columns, F.concat_ws("/", "caminho", "membro").alias("arquivo"), "linha", "caminho", "ano", "mes")
-        if table == "viagem":
-            rows = rows.withColumn("cpf_viajante", F.coalesce(mask_tax_id("cpf_viajante"), "cpf_viajante"))
-        _write_by_archive(rows, f"{base}/{table}.parquet", ("ano", "mes"))
+        _write_by_archive(rows, f"{base}/{table}.parquet", archives, ("ano", "mes"))
     files = opened.expanded.where("membro IS NOT NULL AND motivo IS NULL").join(opened.good, "caminho", "left_semi")
     _write_by_archive(files.drop("motivo", "conteudo").join(times.select("caminho", "modificado_em"), "caminho").select(
-        "caminho", F.concat_ws("/", "caminho", "membro").alias("arquivo"), "modificado_em", "tamanho"), f"{base}/arquivos_por_pacote.parquet")
+        "caminho", F.concat_ws("/", "caminho", "membro").alias("arquivo"), "modificado_em", "tamanho"), f"{base}/arquivos_por_pacote.parquet", archives)
     listing = _staged(archives.sparkSession, base, "arquivos_por_pacote", "arquivo string, modificado_em timestamp, tamanho bigint")
     listing.withColumnRenamed("arquivo", "caminho").write.mode("overwrite").parquet(f"{base}/arquivos.parquet")
+    opened.close()
     return base
 
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 import pytest
 
 from roteiro import schemas as S
+from roteiro import session
 from roteiro.plans.archives import IncompleteArchiveError, member_checks, stage_archives, staged_feed
 from roteiro.plans.refresh import run_period
 from roteiro.sources import archives as A
@@ -116,6 +117,40 @@ def test_staging_again_replaces_only_its_archives(spark, scratch):
     assert spark.read.parquet(f"{base}/arquivos.parquet").count() == 12
 
 
+def test_staging_a_changed_archive_leaves_nothing_behind(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "UTC")
+    spark.conf.set("spark.sql.session.timeZone", "America/Sao_Paulo")
+    try:
+        def land(data, time):
+            return stage_archives(spark.createDataFrame([("d/1.zip", bytearray(data), time), ("d/2.zip", bytearray(_whole("2")), 1_690_851_600)],
+                                                        "caminho string, conteudo binary, t bigint").selectExpr(
+                "caminho", "conteudo", "timestamp_seconds(t) AS modificado_em"), f"{scratch}/staged")
+
+        def staged(base):
+            return sorted((r.id_viagem, r.mes) for r in staged_feed(spark, base, "trecho").collect())
+
+        assert staged(land(_whole("1"), 1_690_851_600)) == [("1", 8), ("2", 8)]  # 1 August, 01:00 UTC
+        assert staged(land(_whole("1"), 1_694_000_000)) == [("1", 9), ("2", 8)]
+        base = land(_whole("1")[:200], 1_694_000_000)  # deliberately truncated
+        assert staged(base) == [("2", 8)]
+        assert [r.caminho for r in spark.read.parquet(f"{base}/rejeitados.parquet").collect()] == ["d/1.zip"]
+        assert spark.read.parquet(f"{base}/arquivos.parquet").count() == 4
+        assert staged(land(_whole("1"), 1_694_000_000)) == [("1", 9), ("2", 8)]
+        assert spark.read.schema("caminho string").parquet(f"{base}/rejeitados.parquet").count() == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_no_file_keeps_an_unmasked_tax_id(spark, scratch, monkeypatch):
+    monkeypatch.setattr(session, "_made", made := set())
+    archives = spark.createDataFrame([("d/1.zip", bytearray(_whole("1")))], "caminho string, conteudo binary").selectExpr(
+        "*", "TIMESTAMP '2023-05-06 07:08:09' AS modificado_em")
+    base = stage_archives(archives, f"{scratch}/staged")
+    assert not made  # the opened archives are deleted again
+    rows = [tuple(r) for table in S.FEED_FILES for r in staged_feed(spark, base, table).collect()]
+    assert rows and not any("123.456.789-01" in map(str, row) for row in rows)
+
+
 def test_the_periodic_run_takes_staged_archives(spark, sf0001, scratch):
     base = stage_archives(spark.read.parquet(f"{sf0001}/pacotes.parquet"), f"{scratch}/staged")
     period = spark.read.parquet(f"{base}/viagem.parquet").select("ano", "mes").first()
