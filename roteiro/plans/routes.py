@@ -6,7 +6,7 @@ upper-cased, so case and blank variants of one place merge. A null part is a val
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roteiro import schemas as S
@@ -21,14 +21,14 @@ from roteiro.sources.tables import read_table
 ROUTE = ["origem_cidade", "origem_uf", "destino_cidade", "destino_uf"]
 
 
-def priced_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct tickets whose fare can be read, with their normalised outbound route."""
+def priced_tickets(spark: SparkSession, tables_dir: str, **more: Column) -> DataFrame:
+    """Distinct tickets whose fare can be read, with their normalised outbound route and ``more`` columns."""
     tickets = read_table(spark, tables_dir, "passagem").select(*S.TICKET_COLUMNS).distinct()
     priced = tickets.select(
         *S.TRIP_KEY,
         city_key("cidade_origem_ida").alias("origem_cidade"), state_key("uf_origem_ida").alias("origem_uf"),
         city_key("cidade_destino_ida").alias("destino_cidade"), state_key("uf_destino_ida").alias("destino_uf"),
-        parse.money("valor_da_passagem").alias("valor"))
+        parse.money("valor_da_passagem").alias("valor"), *[column.alias(name) for name, column in more.items()])
     return priced.where(F.col("valor").isNotNull())
 
 
@@ -40,6 +40,21 @@ def route_fares(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.min("valor").alias("minimo"), F.max("valor").alias("maximo"))
 
 
+def fare_by_lead_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tickets and mean fare per outbound route and days from the ticket's issue to the trip's start.
+
+    Days are negative for tickets issued after the start. Tickets without a trip, a readable fare
+    or either date are left out.
+    """
+    starts = latest_versions(read_table(spark, tables_dir, "viagem"), read_table(spark, tables_dir, "arquivos"),
+                             S.TRIP_KEY, ["periodo_data_inicio"]).select(
+        F.struct(*S.TRIP_KEY).alias("k"), parse.date("periodo_data_inicio").alias("inicio"))
+    tickets = priced_tickets(spark, tables_dir, data_emissao_compra=parse.date("data_emissao_compra")).withColumn("k", F.struct(*S.TRIP_KEY))
+    days = F.date_diff("inicio", "data_emissao_compra")
+    return tickets.join(starts, "k").withColumn("dias", days).where("dias IS NOT NULL").groupBy(*ROUTE, "dias").agg(
+        F.count(F.lit(1)).alias("bilhetes"), F.avg("valor").cast("double").alias("media"))
+
+
 def fare_outliers(spark: SparkSession, tables_dir: str, factor: int = 5, min_tickets: int = 10) -> DataFrame:
     """Tickets whose fare exceeds ``factor`` times the median fare of their route.
 
@@ -177,3 +192,14 @@ SELECT origem_cidade, destino_cidade, CAST(n AS DOUBLE) AS legs FROM (
   SELECT {Q.city('origem_cidade')} AS origem_cidade, {Q.city('destino_cidade')} AS destino_cidade, count(*) AS n,
          sum(count(*)) OVER () AS total FROM trecho GROUP BY 1, 2) WHERE n >= 0.01 * total
 """
+
+FARE_BY_LEAD_TIME_SQL = f"""
+SELECT {Q.city('cidade_origem_ida')} AS origem_cidade, {Q.state('uf_origem_ida')} AS origem_uf,
+       {Q.city('cidade_destino_ida')} AS destino_cidade, {Q.state('uf_destino_ida')} AS destino_uf,
+       CAST({Q.date('periodo_data_inicio')} - {Q.date('data_emissao_compra')} AS INTEGER) AS dias,
+       count(*) AS bilhetes, CAST(avg({Q.money('valor_da_passagem')}) AS DOUBLE) AS media
+FROM (SELECT DISTINCT {', '.join(S.TICKET_COLUMNS)} FROM passagem) p JOIN {Q.latest_trips('id_viagem, numero_da_proposta, periodo_data_inicio')} t
+  ON p.id_viagem = t.id_viagem AND p.numero_da_proposta IS NOT DISTINCT FROM t.numero_da_proposta
+WHERE {Q.money('valor_da_passagem')} IS NOT NULL AND {Q.date('periodo_data_inicio')} - {Q.date('data_emissao_compra')} IS NOT NULL
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -10,7 +10,7 @@ import os
 
 import pytest
 
-from roteiro.plans import accounts, deliveries, fact, payments, quality, reports, routes, staging, trips
+from roteiro.plans import accounts, audits, deliveries, fact, payments, quality, reports, routes, staging, trips
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck
 
@@ -66,6 +66,10 @@ PAIRS = {
     "feed_upsert": (staging.feed_upsert, staging.FEED_UPSERT_SQL),
     "csv_export": (staging.csv_export, staging.CSV_EXPORT_SQL),
     "fact_load": (staging.fact_load, staging.FACT_LOAD_SQL),
+    "late_payments": (audits.late_payments, audits.LATE_PAYMENTS_SQL),
+    "unrefunded_cancellations": (audits.unrefunded_cancellations, audits.UNREFUNDED_CANCELLATIONS_SQL),
+    "audit_worklist": (audits.audit_worklist, audits.AUDIT_WORKLIST_SQL),
+    "fare_by_lead_time": (routes.fare_by_lead_time, routes.FARE_BY_LEAD_TIME_SQL),
     "version_cleanup": (staging.version_cleanup, staging.VERSION_CLEANUP_SQL),
 }
 
