@@ -150,10 +150,16 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
     discard(before)
 
     # Every part of a frequent phrase is frequent too, so phrases are spelt out from shorter ones.
-    found = reduce(DataFrame.unionByName, complete)
-    parts = written.where(F.col("shard") < shards).select("words").mapInArrow(
-        _parted(_reached(found, least), longest), "part bigint, head bigint, tail bigint").groupBy("part").agg(F.first(F.struct("head", "tail")).alias("at"))
-    frequent = stored(found.join(parts, "part").select("size", "part", "n", "at.*"), "spelt-phrases")
+    # Most occur in the first shard; the others are only searched for what is still missing.
+    missing, parted = reduce(DataFrame.unionByName, complete), []
+    for shard in range(shards):
+        parts = written.where(F.col("shard") == shard).select("words").mapInArrow(
+            _parted(_reached(missing, least), longest), "part bigint, head bigint, tail bigint").groupBy("part").agg(
+            F.min("head").alias("head"), F.min("tail").alias("tail"))
+        searched = stored(missing.join(parts, "part", "left"), "phrase-parts")
+        parted.append(searched.where("head IS NOT NULL"))
+        missing = searched.where("head IS NULL").drop("head", "tail")
+    frequent = reduce(DataFrame.unionByName, parted)
     discard(written, *complete)
     spelt = [words.where(F.col("n") >= least).select("lang", F.lit(1).alias("size"), F.col("word").alias("phrase"), "n", "part")]
     for size in range(2, longest + 1):
