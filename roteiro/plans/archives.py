@@ -171,14 +171,14 @@ def archive_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def csv_scan_positional(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The legs member of each archive, its 14 columns named by position, header discarded."""
-    records = A.feed_records(_archives(spark, tables_dir))
+    records = A.feed_records(_archives(spark, tables_dir), [S.FEED_FILES["trecho"]])
     return A.named_by_position(records, S.FEED_FILES["trecho"], S.LEG_COLUMNS)
 
 
 def csv_scan_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The trips member of each archive: 16 chosen positions named from the header text."""
     members = A.feed_members(_archives(spark, tables_dir), [S.FEED_FILES["viagem"]])
-    return A.trips_by_header(A.member_records(members))
+    return A.trips_by_header(stored(A.member_records(members), "trip-records"))  # read for the header and for the rows
 
 
 def member_checks(archives: DataFrame, expanded: DataFrame | None = None,

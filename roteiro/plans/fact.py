@@ -364,7 +364,7 @@ def renamed_trip_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
     from roteiro.sources import archives as A
 
     members = A.feed_members(read_table(spark, tables_dir, "pacotes"), [S.FEED_FILES["viagem"]])
-    return A.trips_by_header(A.member_records(members))
+    return A.trips_by_header(stored(A.member_records(members), "trip-records"))  # read for the header and for the rows
 
 
 def _filled_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

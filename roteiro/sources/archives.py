@@ -147,9 +147,9 @@ def width_ok(member: F.Column, width: F.Column) -> F.Column:
     return F.when(member == S.FEED_FILES["viagem"], width >= expected).otherwise(width == expected)
 
 
-def feed_records(archives: DataFrame) -> DataFrame:
-    """Data records of the four feed members, header excluded, with a width check."""
-    records = member_records(feed_members(archives))
+def feed_records(archives: DataFrame, names: list[str] = S.REQUIRED_FILES) -> DataFrame:
+    """Data records of the named feed members, by default all four, header excluded, with a width check."""
+    records = member_records(feed_members(archives, names))
     return records.where(F.col("linha") > 1).withColumn("_ok", width_ok(F.col("membro"), F.size("campos")))
 
 
