@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from roteiro import schemas as S
-from roteiro.operators.near_duplicates import bucket_links, shingles
+from roteiro.operators.near_duplicates import SMALL_BUCKET, bucket_links, shingles
 from roteiro.plans import accounts, learning, payments, quality, reports, routes, trips
 
 
@@ -139,6 +139,18 @@ def test_texts_that_a_head_rejects_are_compared(spark):
     assert rows_of(links) == [(3, 2)]
 
 
+def test_large_buckets_lose_no_link(spark):
+    count = 3 * SMALL_BUCKET
+    banded = spark.createDataFrame([(i, 0, 7) for i in range(count)], "id bigint, band int, bucket bigint")
+    signatures = [(i, [i % 3 if i < 150 else i] * 5) for i in range(count)]
+    links = rows_of(bucket_links(banded, spark.createDataFrame(signatures, "id bigint, sig array<bigint>"), 0.8))
+    label = list(range(count))
+    for _ in range(count):
+        for a, b in links:
+            label[a] = label[b] = min(label[a], label[b])
+    assert label == [i % 3 if i < 150 else i for i in range(count)]
+
+
 def test_shingles(spark):
     df = spark.createDataFrame([("abcabcab",), ("ab",), ("",)], "t string")
     assert [r.s for r in df.select(shingles(df.t, 4).alias("s")).collect()] == [["abca", "bcab", "cabc"], ["ab"], [""]]
