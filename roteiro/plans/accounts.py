@@ -15,7 +15,9 @@ from roteiro.plans.fact import build_fact, clean_legs, first_ticket_payers, tick
 from roteiro.plans.quality import scrub_trips, split_tickets
 from roteiro.plans.reports import count_trips_and_rows
 from roteiro.plans.trips import latest_trips
-from roteiro.session import new_work_dir, stored
+from roteiro.session import discard, new_work_dir, stored
+from roteiro.sinks.files import commit_parts, read_parts
+from roteiro.sinks.growing import append_version, read_version, versions
 from roteiro.sources.tables import FEEDS, read_table
 
 PLACE = ["cidade", "uf", "pais"]
@@ -102,22 +104,51 @@ def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every version of each trip that was delivered, with the time in which it held."""
-    return versions_of(read_table(spark, tables_dir, "viagem"), read_table(spark, tables_dir, "arquivos"))
+    """Every version of each trip that was delivered, with the time in which it held.
+
+    The deliveries are added to a new history one by one, in delivery order.
+    """
+    trips = read_table(spark, tables_dir, "viagem").withColumn("_arquivo", F.col("arquivo"))
+    by_file = stored(trips, "trips-by-file", ("_arquivo",))
+    history = extend_history(spark, new_work_dir(spark, "trip_history"), by_file, read_table(spark, tables_dir, "arquivos"))
+    discard(by_file)
+    return history
 
 
-def versions_of(trips: DataFrame, listing: DataFrame) -> DataFrame:
-    """The versions in ``trips``, the rows delivered so far; unchanged re-deliveries add none.
+def extend_history(spark: SparkSession, table: str, trips: DataFrame, listing: DataFrame) -> DataFrame:
+    """Add to the history at ``table`` those files of ``trips`` that it lacks; returns all versions.
 
-    Tax ids are masked first. Within a file a trip's last line counts.
+    Within a file a trip's last line counts. It is a new version if it differs from the trip's
+    last one, and only new versions are written; tax ids are masked first. Files that were added
+    before change nothing. A new file that is older than one already added is an error, as the
+    versions after it have been numbered.
     """
-    masked = scrub_trips(trips).drop("mascarado")
-    delivered = with_delivery_time(last_by(masked, [*S.TRIP_KEY, "arquivo"], ["linha"], S.TRIP_COLUMNS[2:]), listing)
-    row = F.struct(*S.TRIP_COLUMNS)
-    order = Window.partitionBy(*S.TRIP_KEY).orderBy("modificado_em", "arquivo")
-    changed = delivered.withColumn("_before", F.lag(row).over(order)).where(~row.eqNullSafe(F.col("_before"))).drop("_before")
-    return changed.select(*S.TRIP_COLUMNS, F.row_number().over(order).alias("versao"), F.col("modificado_em").alias("valido_de"),
-                          F.lead("modificado_em").over(order).alias("valido_ate"))
+    files = with_delivery_time(trips.select("arquivo").distinct(), listing).select("arquivo", F.unix_micros("modificado_em").alias("at"))
+    added = [v["label"] for v in versions(spark, table)]
+    for label, path, at in sorted((f"{r['at'] or 0:020d} {r['arquivo']}", r["arquivo"], r["at"]) for r in files.collect()):
+        if label in added:
+            continue
+        if added and label < added[-1]:
+            raise ValueError(f"{path} is older than a delivery that the history already holds")
+        append_version(_new_versions(trips.where(F.col("arquivo") == path), at, read_version(spark, table)), table, label)
+        added.append(label)
+    history = read_version(spark, table)
+    if history is None:
+        history = _new_versions(trips, None, None)
+    following = Window.partitionBy(*S.TRIP_KEY).orderBy("versao")
+    return history.select(*S.TRIP_COLUMNS, "versao", "valido_de", F.lead("valido_de").over(following).alias("valido_ate"))
+
+
+def _new_versions(delivered: DataFrame, at: int | None, history: DataFrame | None) -> DataFrame:
+    """The trips of one file that are new or differ from their last version, with their version number."""
+    key, values = F.struct(*S.TRIP_KEY).alias("k"), S.TRIP_COLUMNS[2:]
+    rows = last_by(scrub_trips(delivered), S.TRIP_KEY, ["linha"], values).select("*", key)
+    number = F.lit(1)
+    if history is not None:
+        last = last_by(history, S.TRIP_KEY, ["versao"], [*values, "versao"]).select(key, F.struct(*values).alias("_before"), "versao")
+        rows = rows.join(last, "k", "left").where(F.col("versao").isNull() | ~F.struct(*values).eqNullSafe(F.col("_before")))
+        number = F.coalesce(F.col("versao") + 1, number)
+    return rows.select(*S.TRIP_COLUMNS, number.cast("int").alias("versao"), F.timestamp_micros(F.lit(at).cast("bigint")).alias("valido_de"))
 
 
 def _month(part: int) -> Column:
@@ -125,42 +156,59 @@ def _month(part: int) -> Column:
 
 
 def monthly_backfill(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The fact of every delivery month on its own, and both reports stored by month.
+    """The fact of every delivery month on its own, and both reports stored by month; returns the reports."""
+    return build_months(spark, tables_dir, new_work_dir(spark, "monthly_backfill"))
+
 
-    All months are built in one plan. The fact, the reports and a list of skipped months with
-    the feeds they lack are written below one work folder, by year and month; the reports are
-    returned.
+def build_months(spark: SparkSession, tables_dir: str, out_dir: str, months: list[str] | None = None) -> DataFrame:
+    """Build the fact and both reports of each delivery month apart, and keep them below ``out_dir``.
+
+    All months are built in one plan. ``months``, such as ``["2023-07"]``, builds only those and
+    leaves what is stored of the others as it is. A month that lacks a feed has no fact; it is
+    listed in ``skipped`` with the feeds it lacks. Returns the stored reports of all months.
     """
-    base = new_work_dir(spark, "monthly_backfill")
+    period = F.format_string("%04d-%02d", "ano", "mes")
     feeds = {t: read_table(spark, tables_dir, t).withColumns({"ano": _month(1), "mes": _month(2)}).where("ano IS NOT NULL") for t in FEEDS}
-    months = stored(reduce(DataFrame.unionByName, [df.select("ano", "mes", F.lit(t).alias("feed")).distinct() for t, df in feeds.items()]).groupBy(
+    if months is not None:
+        feeds = {t: df.where(period.isin(months)) for t, df in feeds.items()}
+    found = stored(reduce(DataFrame.unionByName, [df.select("ano", "mes", F.lit(t).alias("feed")).distinct() for t, df in feeds.items()]).groupBy(
         "ano", "mes").agg(F.array_except(F.array(*map(F.lit, FEEDS)), F.collect_set("feed")).alias("faltam")), "delivery-months")
-    months.where("size(faltam) > 0").write.parquet(f"{base}/skipped")
-    whole = months.where("size(faltam) = 0").select("ano", "mes")
+    built = months if months is not None else [r.periodo for r in found.select(period.alias("periodo")).collect()]
+
+    def keep(rows: DataFrame, name: str) -> DataFrame:
+        commit_parts(rows.withColumn("_periodo", period), f"{out_dir}/{name}", "_periodo", built)
+        kept = read_parts(spark, f"{out_dir}/{name}")
+        return rows.limit(0) if kept is None else kept.select(*rows.columns)
+
+    keep(found.where("size(faltam) > 0"), "skipped")
+    whole = found.where("size(faltam) = 0").select("ano", "mes")
     scoped = {t: df.join(whole, ["ano", "mes"], "left_semi") for t, df in feeds.items()}
-    fact = build_fact(scoped["trecho"], scoped["passagem"], scoped["viagem"], scoped["pagamento"], scope=["ano", "mes"])
-    schema = fact.schema
-    _write_months(fact, f"{base}/fact")
-    fact = spark.read.schema(schema).parquet(f"{base}/fact")
+    fact = keep(build_fact(scoped["trecho"], scoped["passagem"], scoped["viagem"], scoped["pagamento"], scope=["ano", "mes"]), "fact")
+    fact = fact.where(period.isin(built))
     reports = reduce(DataFrame.unionByName, [
         count_trips_and_rows(fact.withColumn("nome_", F.col(column)), ["ano", "mes", "nome_"]).select(
             "ano", "mes", F.lit(report).alias("relatorio"), F.col("nome_").alias("nome"), "viagens", "linhas")
         for report, column in (("paises", "destino_pais"), ("orgaos", "nome_orgao_superior"))])
-    schema = reports.schema
-    _write_months(reports, f"{base}/reports")
-    return spark.read.schema(schema).parquet(f"{base}/reports").select(*schema.names)
-
-
-def _write_months(rows: DataFrame, path: str) -> None:
-    """Write rows by year and month, replacing only the months that they hold."""
-    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("ano", "mes").parquet(path)
+    return keep(reports, "reports")
 
 
 _MASKED = r"""CASE WHEN regexp_full_match(trim(cpf_viajante), '[0-9]{3}\.[0-9]{3}\.[0-9]{3}-[0-9]{2}|[0-9]{11}')
   THEN '***.' || substr(regexp_replace(cpf_viajante, '[^0-9]', '', 'g'), 4, 3) || '.' ||
        substr(regexp_replace(cpf_viajante, '[^0-9]', '', 'g'), 7, 3) || '-**' ELSE cpf_viajante END"""
 
-# Reference SQL (DuckDB); overlaps are counted by comparing every two trips of a traveller.
+_BUSINESS = ", ".join(S.TRIP_COLUMNS)
+
+# Reference SQL (DuckDB): all deliveries at once.
+TRIP_HISTORY_SQL = f"""
+WITH d AS (SELECT v.* REPLACE ({_MASKED} AS cpf_viajante), modificado_em FROM viagem v LEFT JOIN arquivos ON arquivo = caminho
+           QUALIFY row_number() OVER (PARTITION BY id_viagem, numero_da_proposta, arquivo ORDER BY linha DESC) = 1),
+c AS (SELECT * FROM d WINDOW t AS (PARTITION BY id_viagem, numero_da_proposta ORDER BY modificado_em, arquivo)
+      QUALIFY ROW({_BUSINESS}) IS DISTINCT FROM lag(ROW({_BUSINESS})) OVER t)
+SELECT {_BUSINESS}, CAST(row_number() OVER t AS INTEGER) AS versao, modificado_em AS valido_de, lead(modificado_em) OVER t AS valido_ate
+FROM c WINDOW t AS (PARTITION BY id_viagem, numero_da_proposta ORDER BY modificado_em, arquivo)
+"""
+
+# Overlaps are counted by comparing every two trips of a traveller.
 OVERLAPPING_TRIPS_SQL = f"""
 WITH t AS (SELECT id_viagem, numero_da_proposta, {_MASKED} AS cpf_viajante, upper(trim(nome)) AS nome,
                   {Q.date('periodo_data_inicio')} AS inicio, {Q.date('periodo_data_fim')} AS fim

@@ -27,6 +27,7 @@ PAIRS = {
     "agency_monthly_trips": (reports.agency_monthly_trips, reports.AGENCY_MONTHLY_TRIPS_SQL),
     "spend_by_destination_country": (reports.spend_by_destination_country, reports.SPEND_BY_DESTINATION_COUNTRY_SQL),
     "refund_ratio_by_agency": (payments.refund_ratio_by_agency, payments.REFUND_RATIO_BY_AGENCY_SQL),
+    "trip_history": (accounts.trip_history, accounts.TRIP_HISTORY_SQL),
     "overlapping_trips": (accounts.overlapping_trips, accounts.OVERLAPPING_TRIPS_SQL),
     "urgent_share": (trips.urgent_share, trips.URGENT_SHARE_SQL),
     "traveller_activity": (trips.traveller_activity, trips.TRAVELLER_ACTIVITY_SQL),

@@ -5,10 +5,12 @@ from __future__ import annotations
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.operators.near_duplicates import SMALL_BUCKET, bucket_links, shingles
 from roteiro.plans import accounts, learning, payments, quality, reports, routes, trips
+from roteiro.sinks.files import read_parts
 
 
 @pytest.fixture()
@@ -110,14 +112,21 @@ def test_trip_summary(spark, tables):
     assert (five.trechos, five.bilhetes, five.tarifas, five.pagamentos, five.codigo_orgao_pagador, five.inicio) == (0, 0, None, 0, None, None)
 
 
-def test_trip_history_keeps_returns_to_earlier_values(spark):
+def test_trip_history_keeps_returns_to_earlier_values(spark, scratch):
     files = [(f, f"2023-0{m}-01 00:00:00") for f, m in (("b", 1), ("a", 2), ("c", 3), ("d", 4))]
     listing = spark.createDataFrame(files, "caminho string, m string").selectExpr("caminho", "CAST(m AS timestamp) AS modificado_em")
     names = [("b", 1, "x"), ("b", 2, "A"), ("a", 1, "A"), ("c", 1, "B"), ("d", 5, "A")]
     rows = [(*[{"id_viagem": "1", "nome": n}.get(c) for c in S.TRIP_COLUMNS], f, line) for f, line, n in names]
     trips = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in S.TRIP_COLUMNS) + ", arquivo string, linha bigint")
-    got = [(r.versao, r.nome, r.valido_de.month, r.valido_ate and r.valido_ate.month) for r in accounts.versions_of(trips, listing).collect()]
-    assert sorted(got) == [(1, "A", 1, 3), (2, "B", 3, 4), (3, "A", 4, None)]
+    def versions(delivered):
+        found = accounts.extend_history(spark, f"{scratch}/history", trips.where(F.col("arquivo").isin(delivered)), listing)
+        return sorted((r.versao, r.nome, r.valido_de.month, r.valido_ate and r.valido_ate.month) for r in found.collect())
+    assert versions(["b"]) == [(1, "A", 1, None)]
+    assert versions(["b", "c"]) == [(1, "A", 1, 3), (2, "B", 3, None)]
+    assert versions(["d"]) == versions(["d", "b"]) == [(1, "A", 1, 3), (2, "B", 3, 4), (3, "A", 4, None)]
+    with pytest.raises(ValueError, match="older"):
+        versions(["a"])
+    assert accounts.extend_history(spark, f"{scratch}/none", trips.limit(0), listing).count() == 0
 
 
 def test_months_are_built_apart(spark, tables):
@@ -131,6 +140,17 @@ def test_months_are_built_apart(spark, tables):
     one = [("orgaos", "Ministério", 2, 7), ("paises", "Itália", 1, 3), ("paises", "Peru", 2, 4)]
     assert got == [(2023, m, *r) for m in (1, 2) for r in one]
 
+    out = f"{folder}/built"
+    assert rows_of(accounts.build_months(spark, f"{folder}/months", out)) == got
+    assert [tuple(r) for r in read_parts(spark, f"{out}/skipped").select("mes", F.sort_array("faltam")).collect()] == [
+        (4, ["pagamento", "passagem", "trecho"])]
+    january = read_parts(spark, f"{out}/fact", ["2023-01"]).inputFiles()
+    spark.read.parquet(f"{folder}/months/trecho.parquet").where("arquivo NOT LIKE '%/02/%'").write.parquet(f"{folder}/fewer/trecho.parquet")
+    for name in ("passagem", "viagem", "pagamento"):
+        spark.read.parquet(f"{folder}/months/{name}.parquet").write.parquet(f"{folder}/fewer/{name}.parquet")
+    assert rows_of(accounts.build_months(spark, f"{folder}/fewer", out, ["2023-02"])) == got[:3]
+    assert read_parts(spark, f"{out}/fact").inputFiles() == january
+
 
 def test_texts_that_a_head_rejects_are_compared(spark):
     banded = spark.createDataFrame([(i, 0, 7) for i in range(1, 5)], "id bigint, band int, bucket bigint")
