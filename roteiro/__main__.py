@@ -2,12 +2,14 @@
 
     spark-submit --py-files roteiro.zip -m roteiro refresh --tables <dir> --out <dir> --year 2023 --month 7
     python -m roteiro land --archives <dir> --out <dir>
+    python -m roteiro report --archives <dir> --out <dir> --year 2024 --month 1
     python -m roteiro job top_countries --tables <dir> --out <dir>
 
 ``refresh`` runs the whole period (newest files, input check, staging, fact, publishing,
 typed load, reports) and prints its step summary. ``land`` takes downloaded ZIP archives into
-staged tables, from which ``refresh`` can start; ``--root`` then names the archives' folder. ``job`` runs one named job and writes
-its result as Parquet to ``--out``.
+staged tables, from which ``refresh`` can start; ``--root`` then names the archives' folder.
+``report`` takes archives all the way to one fact and both reports on it. ``job`` runs one named
+job and writes its result as Parquet to ``--out``.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import argparse
 
 from pyspark.sql import SparkSession
 
-from roteiro.plans import (archives, deliveries, fact, learning, payments, quality, refresh, reports, routes,
+from roteiro.plans import (archive_reports, archives, deliveries, fact, learning, payments, quality, refresh, reports, routes,
                            staging, texts, trips)
 from roteiro.session import configure, discard_work
 from roteiro.sources.archives import read_archives
@@ -62,6 +64,11 @@ def main(argv: list[str] | None = None) -> None:
     land = sub.add_parser("land", help="take a folder of ZIP archives into staged tables")
     land.add_argument("--archives", required=True)
     land.add_argument("--out", required=True)
+    report = sub.add_parser("report", help="take a folder of ZIP archives to the fact and both reports")
+    report.add_argument("--archives", required=True)
+    report.add_argument("--out", required=True)
+    report.add_argument("--year", type=int, required=True)
+    report.add_argument("--month", type=int, required=True)
     one = sub.add_parser("job", help="run one job and write its result as Parquet")
     one.add_argument("name", choices=sorted(JOBS))
     one.add_argument("--tables", required=True)
@@ -73,6 +80,8 @@ def main(argv: list[str] | None = None) -> None:
         refresh.run_period(spark, args.tables, args.out, args.year, args.month, args.root).show(truncate=False)
     elif args.command == "land":
         archives.stage_archives(read_archives(spark, args.archives), args.out)
+    elif args.command == "report":
+        archive_reports.report_archives(read_archives(spark, args.archives), args.out, args.year, args.month).show(truncate=False)
     else:
         JOBS[args.name](spark, args.tables).write.mode("errorifexists").parquet(args.out)
     discard_work(spark)
