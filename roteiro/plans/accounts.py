@@ -15,9 +15,9 @@ from roteiro.plans.fact import build_fact, clean_legs, first_ticket_payers, tick
 from roteiro.plans.quality import scrub_trips, split_tickets
 from roteiro.plans.reports import count_trips_and_rows
 from roteiro.plans.trips import latest_trips
-from roteiro.session import discard, new_work_dir, stored
+from roteiro.session import new_work_dir, stored
 from roteiro.sinks.files import commit_parts, read_parts
-from roteiro.sinks.growing import append_version, read_version, versions
+from roteiro.sinks.growing import LABEL, append_versions, read_version, versions
 from roteiro.sources.tables import FEEDS, read_table
 
 PLACE = ["cidade", "uf", "pais"]
@@ -106,18 +106,17 @@ def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trip_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of each trip that was delivered, with the time in which it held.
 
-    The deliveries are added to a new history one by one, in delivery order.
+    The deliveries are added to a new history in delivery order.
     """
-    trips = read_table(spark, tables_dir, "viagem").withColumn("_arquivo", F.col("arquivo"))
-    by_file = stored(trips, "trips-by-file", ("_arquivo",))
-    history = extend_history(spark, new_work_dir(spark, "trip_history"), by_file, read_table(spark, tables_dir, "arquivos"))
-    discard(by_file)
-    return history
+    return extend_history(spark, new_work_dir(spark, "trip_history"), read_table(spark, tables_dir, "viagem"),
+                          read_table(spark, tables_dir, "arquivos"))
 
 
 def extend_history(spark: SparkSession, table: str, trips: DataFrame, listing: DataFrame) -> DataFrame:
     """Add to the history at ``table`` those files of ``trips`` that it lacks; returns all versions.
 
+    However many files are new, they are compared and written in one pass, in delivery order.
+
     Within a file a trip's last line counts. It is a new version if it differs from the trip's
     last one, and only new versions are written; tax ids are masked first. Files that were added
     before change nothing. A new file that is older than one already added is an error, as the
@@ -125,30 +124,33 @@ def extend_history(spark: SparkSession, table: str, trips: DataFrame, listing: D
     """
     files = with_delivery_time(trips.select("arquivo").distinct(), listing).select("arquivo", F.unix_micros("modificado_em").alias("at"))
     added = [v["label"] for v in versions(spark, table)]
-    for label, path, at in sorted((f"{r['at'] or 0:020d} {r['arquivo']}", r["arquivo"], r["at"]) for r in files.collect()):
-        if label in added:
-            continue
-        if added and label < added[-1]:
-            raise ValueError(f"{path} is older than a delivery that the history already holds")
-        append_version(_new_versions(trips.where(F.col("arquivo") == path), at, read_version(spark, table)), table, label)
-        added.append(label)
+    found = {f"{r['at'] or 0:020d} {r['arquivo']}": (r["arquivo"], r["at"]) for r in files.collect()}
+    new = [(label, *found[label]) for label in sorted(found.keys() - added)]
+    if new and added and new[0][0] < added[-1]:
+        raise ValueError(f"{new[0][1]} is older than a delivery that the history already holds")
+    labelled = scrub_trips(trips).join(F.broadcast(spark.createDataFrame(new, f"{LABEL} string, arquivo string, at bigint")), "arquivo")
+    if new:
+        append_versions(_new_versions(labelled, read_version(spark, table)), table, [label for label, _, _ in new])
     history = read_version(spark, table)
     if history is None:
-        history = _new_versions(trips, None, None)
+        history = _new_versions(labelled, None)  # without rows
     following = Window.partitionBy(*S.TRIP_KEY).orderBy("versao")
     return history.select(*S.TRIP_COLUMNS, "versao", "valido_de", F.lead("valido_de").over(following).alias("valido_ate"))
 
 
-def _new_versions(delivered: DataFrame, at: int | None, history: DataFrame | None) -> DataFrame:
-    """The trips of one file that are new or differ from their last version, with their version number."""
-    key, values = F.struct(*S.TRIP_KEY).alias("k"), S.TRIP_COLUMNS[2:]
-    rows = last_by(scrub_trips(delivered), S.TRIP_KEY, ["linha"], values).select("*", key)
-    number = F.lit(1)
+def _new_versions(delivered: DataFrame, history: DataFrame | None) -> DataFrame:
+    """The delivered trips that are new or differ from their version before, numbered in delivery order."""
+    values = S.TRIP_COLUMNS[2:]
+    rows = last_by(delivered, [*S.TRIP_KEY, LABEL], ["linha"], [*values, "at"]).withColumn("versao", F.lit(None).cast("int"))
     if history is not None:
-        last = last_by(history, S.TRIP_KEY, ["versao"], [*values, "versao"]).select(key, F.struct(*values).alias("_before"), "versao")
-        rows = rows.join(last, "k", "left").where(F.col("versao").isNull() | ~F.struct(*values).eqNullSafe(F.col("_before")))
-        number = F.coalesce(F.col("versao") + 1, number)
-    return rows.select(*S.TRIP_COLUMNS, number.cast("int").alias("versao"), F.timestamp_micros(F.lit(at).cast("bigint")).alias("valido_de"))
+        last = last_by(history, S.TRIP_KEY, ["versao"], [*values, "versao"])
+        rows = rows.unionByName(last.withColumns({LABEL: F.lit(""), "at": F.lit(None).cast("bigint")}))
+    so_far = Window.partitionBy(*S.TRIP_KEY).orderBy(LABEL)
+    state = F.struct(*values)
+    changed = rows.withColumn("changed", F.col("versao").isNull() & ~state.eqNullSafe(F.lag(state).over(so_far)))
+    first = F.coalesce(F.first("versao").over(so_far), F.lit(0))
+    numbered = changed.withColumn("versao", (first + F.sum(F.col("changed").cast("int")).over(so_far)).cast("int"))
+    return numbered.where("changed").select(*S.TRIP_COLUMNS, "versao", F.timestamp_micros("at").alias("valido_de"), LABEL)
 
 
 def _month(part: int) -> Column:

@@ -3,29 +3,38 @@
 A version adds one folder to those of the version before, so a delivery writes only its new
 rows. When a version would have more than ``MOST_FOLDERS``, its rows are gathered in one. The list
 of versions is one small file, replaced at once, so readers see whole versions only.
+
+Many deliveries can be committed at once, each as a version of its own: their rows share a folder
+and carry the label of their delivery, and a version reads the rows up to its label.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from typing import TypedDict
+from typing import NotRequired, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roteiro.sinks.files import POINTER, delete_folder, path_exists, point, read_text
 
 MOST_FOLDERS = 8
+LABEL = "_label"
 
 #: Folders written by this process; only these are ever deleted.
 _written: set[str] = set()
 
 
 class Version(TypedDict):
-    """``label`` says when the version was committed, such as ``2023-07``; labels sort by time."""
+    """``label`` says when the version was committed, such as ``2023-07``; labels sort by time.
+
+    With ``until``, only those rows of the last folder belong to it whose label is not later.
+    """
 
     label: str
     folders: list[str]
+    until: NotRequired[str]
 
 
 def versions(spark: SparkSession, base: str) -> list[Version]:
@@ -39,7 +48,12 @@ def read_version(spark: SparkSession, base: str, version: Version | None = None)
     known = versions(spark, base)
     if not known:
         return None
-    return spark.read.parquet(*[f"{base.rstrip('/')}/{folder}" for folder in (version or known[-1])["folders"]])
+    version = version or known[-1]
+    paths = [f"{base.rstrip('/')}/{folder}" for folder in version["folders"]]
+    if "until" not in version:
+        return spark.read.parquet(*paths).drop(LABEL)
+    rows = spark.read.parquet(paths[-1]).where(F.col(LABEL) <= version["until"]).drop(LABEL)
+    return spark.read.parquet(*paths[:-1]).drop(LABEL).unionByName(rows) if paths[1:] else rows
 
 
 def _write(rows: DataFrame, base: str) -> str:
@@ -55,16 +69,26 @@ def append_version(rows: DataFrame, base: str, label: str, most_folders: int = M
     The same ``label`` as before replaces the last version, which is how a repeated delivery
     leaves the list as it is.
     """
+    return append_versions(rows, base, [label], most_folders)
+
+
+def append_versions(rows: DataFrame, base: str, labels: list[str], most_folders: int = MOST_FOLDERS) -> DataFrame:
+    """Commit one version for each of ``labels``, given in order, with a single write; returns the last.
+
+    With several labels, ``rows`` needs the column ``_label``: the first version that holds the row.
+    """
     spark, known = rows.sparkSession, versions(rows.sparkSession, base)
     before = known[-1]["folders"] if known else []
     name = _write(rows, base)
     folders = before + [name]
     if before and spark.read.parquet(f"{base.rstrip('/')}/{name}").isEmpty():
         folders = before
-    elif len(folders) > most_folders:
-        folders = [_write(read_version(spark, base, Version(label=label, folders=folders)), base)]
-    kept = known[:-1] if known and known[-1]["label"] == label else known
-    point(spark, base, json.dumps(kept + [Version(label=label, folders=folders)]))
+    added = [Version(label=label, folders=folders) if folders == before else Version(label=label, folders=folders, until=label)
+             for label in labels[:-1]]
+    if len(folders) > most_folders:
+        folders = [_write(read_version(spark, base, Version(label=labels[-1], folders=folders)), base)]
+    kept = known[:-1] if known and known[-1]["label"] == labels[0] else known
+    point(spark, base, json.dumps(kept + added + [Version(label=labels[-1], folders=folders)]))
     return read_version(spark, base)
 
 

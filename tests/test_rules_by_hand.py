@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from roteiro import schemas as S
 from roteiro.operators.near_duplicates import SMALL_BUCKET, bucket_links, shingles
 from roteiro.plans import accounts, learning, payments, quality, reports, routes, trips
+from roteiro.sinks import growing
 from roteiro.sinks.files import read_parts
 
 
@@ -128,6 +129,12 @@ def test_trip_history_keeps_returns_to_earlier_values(spark, scratch):
         versions(["a"])
     assert accounts.extend_history(spark, f"{scratch}/none", trips.limit(0), listing).count() == 0
 
+    whole = accounts.extend_history(spark, f"{scratch}/whole", trips, listing)
+    assert sorted((r.versao, r.nome, r.valido_de.month) for r in whole.collect()) == [(1, "A", 1), (2, "B", 3), (3, "A", 4)]
+    stored = growing.versions(spark, f"{scratch}/whole")
+    assert len({folder for v in stored for folder in v["folders"]}) == 1  # four deliveries, one write
+    assert [growing.read_version(spark, f"{scratch}/whole", v).count() for v in stored] == [1, 1, 2, 3]
+
 
 def test_months_are_built_apart(spark, tables):
     folder = tables(**fact_feeds())
