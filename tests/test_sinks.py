@@ -122,6 +122,10 @@ def test_staging_deliveries_one_by_one_equals_the_batch_form(spark, scratch):
     assert sorted(tuple(r) for r in version.collect()) == batch
     assert sorted(tuple(r) for r in again.collect()) == batch
     assert ("1", None, "a", "p/2023/02/y/f.csv", 5) in batch
+    # Both deliveries are written at once, and each has a version of its own.
+    first, second = versions(spark, f"{scratch}/snap")[:2]
+    assert first["folders"] == second["folders"] and len(second["folders"]) == 1
+    assert {r.arquivo for r in read_version(spark, f"{scratch}/snap", first).collect()} == {"p/2023/02/y/f.csv"}
     last = stage_deliveries(spark, f"{scratch}/replace", feed, listing, cols, mode="replace")
     assert {r.arquivo for r in last.collect()} == {"p/2023/01/x/f.csv"}
 
