@@ -136,6 +136,13 @@ def test_trip_history_keeps_returns_to_earlier_values(spark, scratch):
     assert [growing.read_version(spark, f"{scratch}/whole", v).count() for v in stored] == [1, 1, 2, 3]
 
 
+@pytest.mark.parametrize("query", [quality.duplicate_report])
+def test_long_texts_are_not_shuffled(spark, sf0001, query):
+    plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    keyed = [line for line in plan.splitlines() if "Aggregate" in line or "Window" in line]
+    assert keyed and not any(name in line for line in keyed for name in ("motivo#", "nome_unidade_gestora_pagadora#"))
+
+
 def test_months_are_built_apart(spark, tables):
     folder = tables(**fact_feeds())
     for name in fact_feeds():
