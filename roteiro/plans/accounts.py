@@ -12,7 +12,7 @@ from roteiro.functions import parse
 from roteiro.operators.order import last_by, with_delivery_time
 from roteiro.plans import sqlparts as Q
 from roteiro.plans.fact import build_fact, clean_legs, first_ticket_payers, ticket_origin_keys
-from roteiro.plans.quality import scrub_trips, split_tickets
+from roteiro.plans.quality import mask_tax_id, scrub_trips, split_tickets
 from roteiro.plans.reports import count_trips_and_rows
 from roteiro.plans.trips import latest_trips
 from roteiro.session import new_work_dir, stored
@@ -88,8 +88,10 @@ def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     are running counts over a traveller's days, so trips are never paired.
     """
     start, end = parse.date("periodo_data_inicio"), parse.date("periodo_data_fim")
-    trips = scrub_trips(latest_trips(spark, tables_dir)).where(~F.col("situacao").eqNullSafe("Não realizada")).select(
-        *S.TRIP_KEY, "cpf_viajante", F.upper(F.trim("nome")).alias("nome"), start.alias("inicio"), end.alias("fim"))
+    columns = ["situacao", "cpf_viajante", "nome", "periodo_data_inicio", "periodo_data_fim"]
+    trips = latest_trips(spark, tables_dir, columns).where(~F.col("situacao").eqNullSafe("Não realizada")).select(
+        *S.TRIP_KEY, F.coalesce(mask_tax_id("cpf_viajante"), "cpf_viajante").alias("cpf_viajante"),
+        F.upper(F.trim("nome")).alias("nome"), start.alias("inicio"), end.alias("fim"))
     trips = stored(trips.where("cpf_viajante IS NOT NULL AND nome IS NOT NULL AND fim >= inicio"), "dated-trips")
     who = ["cpf_viajante", "nome"]
     days = trips.select(*who, F.explode(F.array(

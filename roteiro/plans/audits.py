@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.functions import parse
+from roteiro.functions.text import digest
 from roteiro.plans import sqlparts as Q
 from roteiro.plans.accounts import OVERLAPPING_TRIPS_SQL, overlapping_trips
 from roteiro.plans.payments import trip_key
@@ -43,8 +44,8 @@ def late_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _payments_by_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per trip key ``k``, what was paid, what came back, and both together; each payment once."""
     value = parse.money("valor")
-    payments = read_table(spark, tables_dir, "pagamento").select(*S.PAYMENT_COLUMNS).distinct()
-    return payments.groupBy(trip_key().alias("k")).agg(
+    payments = read_table(spark, tables_dir, "pagamento").select(trip_key().alias("k"), "valor", digest(S.PAYMENT_COLUMNS).alias("_row")).distinct()
+    return payments.groupBy("k").agg(
         F.coalesce(F.sum(F.when(value > 0, value)), F.lit(0)).cast(parse.MONEY_TYPE).alias("pago"),
         F.coalesce(F.sum(F.when(value < 0, -value)), F.lit(0)).cast(parse.MONEY_TYPE).alias("devolvido"),
         F.sum(value).cast(parse.MONEY_TYPE).alias("total"))
@@ -52,7 +53,7 @@ def _payments_by_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unrefunded_cancellations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips that did not take place, by their latest record, although not all money paid for them came back."""
-    cancelled = latest_trips(spark, tables_dir).where(F.col("situacao") == "Não realizada").withColumn("k", trip_key())
+    cancelled = latest_trips(spark, tables_dir, ["situacao", "codigo_orgao_solicitante"]).where(F.col("situacao") == "Não realizada").withColumn("k", trip_key())
     balance = (F.col("pago") - F.col("devolvido")).cast(parse.MONEY_TYPE)
     return cancelled.join(_payments_by_trip(spark, tables_dir), "k").select(
         *S.TRIP_KEY, "codigo_orgao_solicitante", "pago", "devolvido", balance.alias("saldo")).where("saldo > 0")
@@ -66,7 +67,7 @@ def audit_worklist(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = reduce(DataFrame.unionByName, [audit(spark, tables_dir).select(trip_key().alias("k"), F.lit(name).alias("achado"))
                                            for name, audit in AUDITS.items()])
     names = F.array_intersect(F.array(*map(F.lit, AUDITS)), F.collect_set("achado"))
-    agencies = latest_trips(spark, tables_dir).select(trip_key().alias("k"), "codigo_orgao_solicitante")
+    agencies = latest_trips(spark, tables_dir, ["codigo_orgao_solicitante"]).select(trip_key().alias("k"), "codigo_orgao_solicitante")
     return found.groupBy("k").agg(names.alias("achados")).join(agencies, "k", "left").join(
         _payments_by_trip(spark, tables_dir).select("k", F.col("total").alias("pago")), "k", "left").select(
         "k.*", "codigo_orgao_solicitante", "achados", "pago")

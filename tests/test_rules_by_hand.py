@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from roteiro import schemas as S
 from roteiro.operators.near_duplicates import SMALL_BUCKET, bucket_links, shingles
-from roteiro.plans import accounts, learning, payments, quality, reports, routes, trips
+from roteiro.plans import accounts, audits, learning, payments, quality, reports, routes, trips
 from roteiro.sinks import growing
 from roteiro.sinks.files import read_parts
 
@@ -136,7 +136,7 @@ def test_trip_history_keeps_returns_to_earlier_values(spark, scratch):
     assert [growing.read_version(spark, f"{scratch}/whole", v).count() for v in stored] == [1, 1, 2, 3]
 
 
-@pytest.mark.parametrize("query", [quality.duplicate_report])
+@pytest.mark.parametrize("query", [quality.duplicate_report, audits.audit_worklist])
 def test_long_texts_are_not_shuffled(spark, sf0001, query):
     plan = query(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
     keyed = [line for line in plan.splitlines() if "Aggregate" in line or "Window" in line]
