@@ -10,6 +10,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from roteiro.operators import near_duplicates
 from roteiro.operators.near_duplicates import near_duplicate_groups
 from roteiro.plans.fact import MissingFeedError
 from roteiro.plans.refresh import run_period
@@ -46,6 +47,19 @@ def test_near_duplicates_group_similar_texts_only(spark):
     assert groups["curso"] != groups["visita institucional"]
 
 
+def test_size_of_signatures_is_known(spark, scratch, monkeypatch):
+    """A join must not take the signatures of all texts for a small table."""
+    spark.range(3000).selectExpr("concat('visita ', md5(cast(id as string))) AS texto").write.parquet(f"{scratch}/texts")
+    sizes, links = [], near_duplicates.bucket_links
+
+    def measured(banded, signatures, threshold):
+        sizes.append(int(signatures._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        return links(banded, signatures, threshold)
+    monkeypatch.setattr(near_duplicates, "bucket_links", measured)
+    near_duplicate_groups(spark.read.parquet(f"{scratch}/texts"))
+    assert sizes[0] > 3000 * 126 * 8 / 4
+
+
 def test_tickets_per_day_stream(spark, scratch):
     cols = ["id_viagem", "numero_da_proposta", "meio_de_transporte", "pais_origem_ida", "uf_origem_ida",
             "cidade_origem_ida", "pais_destino_ida", "uf_destino_ida", "cidade_destino_ida", "pais_origem_volta",
