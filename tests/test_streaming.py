@@ -108,3 +108,12 @@ def test_deliveries_are_decided_once_in_any_order(spark, scratch):
     halves = arrivals(spark.createDataFrame(rows[:9], schema)).unionByName(arrivals(spark.createDataFrame(rows[5:], schema)))
     again = decisions(halves.groupBy("pasta", "nome").agg(F.min("chegou_em").alias("chegou_em"))).collect()
     assert {r.pasta: (r.pronta, r.decidida_em, r.faltam) for r in again} == want
+
+
+def test_a_backlog_of_files_takes_few_batches(spark, scratch):
+    rows = spark.range(40).withColumn("delivery", F.col("id"))
+    rows.repartition("delivery").write.partitionBy("delivery").parquet(f"{scratch}/landing")
+    batches = []
+    feeds.run_batches(feed_stream(spark, f"{scratch}/landing", spark.range(0).schema, 2),
+                      lambda df, number: batches.append(df.count()), f"{scratch}/checkpoint")
+    assert sum(batches) == 40 and len(batches) == feeds.BACKLOG_BATCHES
