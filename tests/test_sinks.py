@@ -80,6 +80,19 @@ def test_merging_trips_rewrites_only_their_parts(spark, scratch):
     assert len(before - set(read_parts(spark, table).inputFiles())) <= 2
 
 
+def test_merging_trips_computes_the_batch_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def count(value):
+        computed.add(1)
+        return value
+    counted = F.udf(count, "string").asNondeterministic()
+    batch = spark.range(50).select(counted(F.col("id").cast("string")).alias("id_viagem"), F.lit("p").alias("numero_da_proposta"))
+    merge_trips(f"{scratch}/table", batch)
+    merge_trips(f"{scratch}/table", batch)
+    assert computed.value == 100 and read_parts(spark, f"{scratch}/table").count() == 50
+
+
 def test_conform_reports_errors_and_strict_mode_fails(spark):
     row = {c: None for c in S.FACT_COLUMNS}
     row.update(id_viagem="0001", sequencia_trecho="x", origem_data="31/02/2023", valor_da_passagem="1.234,56",
