@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import random
 
 from pyspark.sql import functions as F
@@ -49,6 +50,16 @@ def test_running_totals_count_redeliveries_once(spark, scratch):
     assert read_current(spark, f"{scratch}/totals").where(F.col("pagamentos") > 0).count() == 1
 
 
+def test_totals_keep_no_more_stores_than_cores(spark, scratch):
+    _land(spark, [("a", 2, "PASSAGEM", "1,00", "10")], f"{scratch}/landing/1")
+    stream = feeds.feed_stream(spark, f"{scratch}/landing", spark.read.parquet(f"{scratch}/landing/1").schema)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    feeds.maintain(spark, stream.groupBy("codigo_orgao_superior").count(), f"{scratch}/totals", f"{scratch}/ckpt")
+    stores = [name for name in os.listdir(f"{scratch}/ckpt/state/0") if name.isdigit()]
+    assert 0 < len(stores) <= spark.sparkContext.defaultParallelism < int(before)
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_fact_refresh_touches_only_changed_trips(spark, sf0001, scratch):
     names = ("viagem", "trecho", "passagem", "pagamento")
     tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names}
