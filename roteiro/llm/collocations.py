@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roteiro.llm.words import BLANK_SEPARATED, WordHashes, lists, mixed, slices, texts
-from roteiro.session import discard, stored
+from roteiro.session import discard, discard_part, stored
 from roteiro.sources.tables import read_table
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -71,15 +71,30 @@ def _joined(part: np.ndarray) -> np.ndarray:
     return mixed(part[:-1] * np.uint64(0x9E3779B97F4A7C15) + part[1:])
 
 
-def _parted(frequent: np.ndarray, longest: int):
-    """Task: the two parts of each phrase whose slot is among the ``frequent`` ones."""
+def _marked(marks: np.ndarray, slots: np.ndarray) -> np.ndarray:
+    """Whether each slot's bit is set."""
+    return (marks[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _parted(low: np.ndarray, high: np.ndarray, longest: int):
+    """Task: the two parts of each phrase that both tables of bits mark, by the low and the high half of its hash.
+
+    What a task has told already is remembered by slot, so it tells a common phrase about once.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mask, told = np.uint64(64 * len(low) - 1), np.zeros(SLOTS, np.uint64)
         for batch in slices(batches, ROWS):
             part = np.concatenate([np.append(one.values.to_numpy(), 0) for one in batch.column("words")]).view(np.uint64)
             inside = part != 0
             for _ in range(2, longest + 1):
                 inside, shorter, part = inside[:-1] & inside[1:], part, _joined(part)
-                found = np.flatnonzero(inside & frequent[(part & np.uint64(SLOTS - 1)).astype(np.int64)])
+                found = np.flatnonzero(inside)
+                found = found[_marked(low, part[found] & mask)]
+                found = found[_marked(high, part[found] >> np.uint64(32) & mask)]
+                slot = (part[found] & np.uint64(SLOTS - 1)).astype(np.int64)
+                new = told[slot] != part[found]
+                found = found[new]
+                told[slot[new]] = part[found]
                 different, first = np.unique(part[found], return_index=True)
                 at = found[first]
                 yield pa.RecordBatch.from_arrays([pa.array(c.view(np.int64)) for c in (different, shorter[at], shorter[at + 1])], ["part", "head", "tail"])
@@ -110,14 +125,19 @@ def _counted(begun: np.ndarray, step: int, shards: int, longest: int):
     return run
 
 
+def _marks(parts: DataFrame, slots: int = SLOTS, shift: int = 0) -> np.ndarray:
+    """A table of ``slots`` bits, with those of all parts set; ``shift`` says where in a hash its slot begins."""
+    slot = F.shiftrightunsigned("part", shift).bitwiseAND(F.lit(slots - 1))
+    words = parts.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("at")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits")).toArrow()
+    bits = np.zeros(slots // 64, np.uint64)
+    bits[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
+    return bits
+
+
 def _reached(counts: DataFrame, least: int) -> np.ndarray:
     """The slots of all parts that have reached the threshold, as ``SLOTS`` truth values."""
-    slot = F.col("part").bitwiseAND(F.lit(SLOTS - 1))
-    words = counts.where(F.col("n") >= least).groupBy(F.shiftright(slot, 6).alias("at")).agg(
-        F.bit_or(F.expr("shiftleft(1L, cast(part & 63 as int))")).alias("bits")).toArrow()
-    bits = np.zeros(SLOTS // 64, np.uint64)
-    bits[words["at"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
-    return np.unpackbits(bits.view(np.uint8), bitorder="little").astype(bool)
+    return np.unpackbits(_marks(counts.where(F.col("n") >= least)).view(np.uint8), bitorder="little").astype(bool)
 
 
 def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, shards: int = SHARDS) -> tuple[DataFrame, DataFrame]:
@@ -128,8 +148,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
     hashed = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").mapInArrow(
         _hashed, "words array<bigint>, lang string, word string, part bigint, n bigint")
     shard = F.when(F.col("words").isNull(), shards).otherwise(F.pmod(F.monotonically_increasing_id(), F.lit(shards))).cast("int")
-    written = stored(hashed.withColumn("shard", shard), "shards", ("shard",))
+    # With room for a million different words in each file, a word takes 20 bits or less there, not 64.
+    written = stored(hashed.withColumn("shard", shard), "shards", ("shard",), **{"parquet.dictionary.page.size": str(8 << 20)})
     words = stored(written.where(F.col("shard") == shards).groupBy("lang", "word", "part").agg(F.sum("n").alias("n")), "word-counts")
+    discard_part(written, "shard", shards)
 
     begun = np.where(_reached(words, least), 0, NEVER).astype(np.uint8)
     step, last, before, counting, complete = 0, 0, None, None, []
@@ -152,9 +174,11 @@ def phrase_counts(docs: DataFrame, least: int = LEAST, longest: int = LONGEST, s
     # Every part of a frequent phrase is frequent too, so phrases are spelt out from shorter ones.
     # Most occur in the first shard; the others are only searched for what is still missing.
     missing, parted = reduce(DataFrame.unionByName, complete), []
+    # The tables of bits grow with the phrases, so that few others are taken for one of them.
     for shard in range(shards):
+        slots = max(SLOTS, 4 << missing.count().bit_length())
         parts = written.where(F.col("shard") == shard).select("words").mapInArrow(
-            _parted(_reached(missing, least), longest), "part bigint, head bigint, tail bigint").groupBy("part").agg(
+            _parted(_marks(missing, slots), _marks(missing, slots, 32), longest), "part bigint, head bigint, tail bigint").groupBy("part").agg(
             F.min("head").alias("head"), F.min("tail").alias("tail"))
         searched = stored(missing.join(parts, "part", "left"), "phrase-parts")
         parted.append(searched.where("head IS NOT NULL"))

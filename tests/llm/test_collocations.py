@@ -6,9 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from roteiro.llm import collocations
+from roteiro.llm.words import lists
 
 
 def expected(rows, least, top):
@@ -55,3 +58,17 @@ def test_large_counts_stay_exact(spark):
 
 def test_empty_table(spark):
     assert collocations.collocations(spark.createDataFrame([], "doc_id bigint, lang string, text string")).collect() == []
+
+
+def test_a_task_tells_the_parts_of_a_phrase_once():
+    words = np.array([5, 6, 7], np.uint64)
+    wanted = int(collocations._joined(words)[0])
+
+    def marks(shift):
+        bits, slot = np.zeros(collocations.SLOTS // 64, np.uint64), wanted >> shift & collocations.SLOTS - 1
+        bits[slot >> 6] = 1 << (slot & 63)
+        return bits
+
+    batch = pa.RecordBatch.from_arrays([lists([words, words], pa.int64())], ["words"])
+    told = [row for out in collocations._parted(marks(0), marks(32), 2)(iter([batch, batch])) for row in out.to_pylist()]
+    assert [(row["part"] % (1 << 64), row["head"], row["tail"]) for row in told] == [(wanted, 5, 6)]
