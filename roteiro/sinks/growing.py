@@ -59,7 +59,7 @@ def read_version(spark: SparkSession, base: str, version: Version | None = None)
 def _write(rows: DataFrame, base: str) -> str:
     name = f"rows-{uuid.uuid4().hex}"
     _written.add(f"{base.rstrip('/')}/{name}")
-    rows.write.parquet(f"{base.rstrip('/')}/{name}")
+    rows.write.option("compression", "zstd").parquet(f"{base.rstrip('/')}/{name}")
     return name
 
 

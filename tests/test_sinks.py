@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roteiro import schemas as S
+from roteiro.functions.text import digest
 from roteiro.plans.payments import conform_payments
 from roteiro.plans.staging import merge_delivery
 from roteiro.sinks.files import commit_version, publish_period, read_csv, read_current, read_parts, write_csv
@@ -164,3 +165,14 @@ def test_growing_table_writes_only_new_rows_and_forgets_old_versions(spark, scra
     remove_versions(spark, table, before="2024-01")
     assert [v["label"] for v in versions(spark, table)] == ["2023-05"] and read_version(spark, table).count() == 6
     assert not any(os.path.exists(f"{table}/{folder}") for folder in folders[3])
+
+
+def test_short_digests_find_rows_stored_with_long_ones(spark, scratch):
+    def delivered(names):
+        return spark.createDataFrame([(name, "f", 1) for name in names], "nome string, arquivo string, linha bigint")
+
+    long = delivered(["a", None]).withColumn("_digest", digest(["nome"]))
+    append_version(long, f"{scratch}/trips", "2023-01")
+    merge_delivery(spark, f"{scratch}/trips", delivered(["a", None, "b", "b"]), ["nome"], "2023-02")
+    found = read_version(spark, f"{scratch}/trips").select("nome", F.length("_digest")).collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 32), ("b", 16), (None, 32)]
