@@ -8,6 +8,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from roteiro import schemas as S
 from roteiro.plans.fact import build_fact
 from roteiro.sinks.files import read_current, read_parts
 from roteiro.streaming import feeds
@@ -60,6 +61,19 @@ def test_totals_keep_no_more_stores_than_cores(spark, scratch):
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
 
 
+def test_state_does_not_grow_with_the_width_of_rows(spark, scratch):
+    texts = [F.sha2(F.concat(F.lit(str(i)), F.col("id").cast("string")), 512) for i in range(20)]
+    wide = spark.range(500).select(*[F.concat(*texts).alias(c) if c == "cidade_origem_ida" else F.lit(None).cast("string").alias(c)
+                                     for c in S.TICKET_COLUMNS]).withColumn("data_emissao_compra", F.lit("01/02/2023"))
+    for delivery in (1, 2):
+        wide.coalesce(1).write.parquet(f"{scratch}/landing/{delivery}")
+    result = feeds.tickets_issued_per_day(feed_stream(spark, f"{scratch}/landing", wide.schema, 1))
+    feeds.maintain(spark, result, f"{scratch}/days", f"{scratch}/ckpt")
+    assert [r.bilhetes for r in read_current(spark, f"{scratch}/days").collect()] == [500]
+    kept = sum(os.path.getsize(os.path.join(at, name)) for at, _, names in os.walk(f"{scratch}/ckpt/state") for name in names)
+    assert kept < 500 * 20 * 128 / 4  # a quarter of the text in one delivery
+
+
 def test_fact_refresh_touches_only_changed_trips(spark, sf0001, scratch):
     names = ("viagem", "trecho", "passagem", "pagamento")
     tables = {n: spark.read.parquet(f"{sf0001}/{n}.parquet") for n in names}
